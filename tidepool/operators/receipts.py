@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import characters, lower_strip, stable_unit, ustrip
 from tidepool.operators.joins import broadcast_if_small, collect_bounded
+from tidepool.operators.ordering import asc, ordered_positions
 from tidepool.session import cut_lineage
 
 TEXT_COLUMNS = ["product_text", "retailer", "category"]
@@ -63,17 +64,23 @@ def frequency_tables(df: DataFrame, text: str = "product_text", top_n: int = 20)
     t = F.col(text)
     pieces = F.regexp_extract_all(F.replace(t, F.lit(" "), F.lit("")), F.lit("(?s).{1,5}"), 0)
     words = F.filter(F.split(t, " ", -1), lambda w: w != "")
+    empty = F.array().cast(tagged_type())
+
+    def tag(values, facet: str):
+        out = F.transform(values, lambda v: F.struct(F.lit(facet).alias("facet"), v.alias("value")))
+        return F.coalesce(out, empty)
+
     tagged = F.concat(
-        F.transform(pieces, lambda v: F.struct(F.lit("piece").alias("facet"), v.alias("value"))),
-        F.transform(words, lambda v: F.struct(F.lit("word").alias("facet"), v.alias("value"))),
-        F.transform(characters(t), lambda v: F.struct(F.lit("char").alias("facet"), v.alias("value"))),
+        tag(pieces, "piece"),
+        tag(words, "word"),
+        tag(characters(t), "char"),
         F.array(
             F.struct(F.lit("retailer").alias("facet"), F.col("retailer").alias("value")),
             F.struct(F.lit("category").alias("facet"), F.col("category").alias("value")),
         ),
     )
     counts = (
-        df.select(F.inline(F.coalesce(tagged, F.array().cast(tagged_type()))))
+        df.select(F.inline(tagged))
         .where(F.col("value").isNotNull())
         .groupBy("facet", "value")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -318,3 +325,17 @@ def head_tail(df: DataFrame, order: list[str], n: int = 10) -> DataFrame:
     both = head.unionByName(tail)
     w = Window.partitionBy("end").orderBy(*asc_order)
     return both.withColumn("pos", F.row_number().over(w).cast("int"))
+
+
+def merge_predictions(rule_pred: DataFrame, other_pred: DataFrame, key: str = "id") -> DataFrame:
+    """One list of both models' predictions ``(key, source, predicted, seq)``.
+
+    Duplicates stay; ``seq`` numbers rows from 1 by key, then the other
+    model before the rule model, then predicted value.  The order is
+    global, so it is computed by the bucketed ordering helper rather than
+    one unpartitioned window."""
+    both = other_pred.select(key, F.lit("other").alias("source"), "predicted").unionByName(
+        rule_pred.select(key, F.lit("rule").alias("source"), "predicted")
+    )
+    ranked = ordered_positions(both, [asc(key), asc("source"), asc("predicted")], pos_col="seq")
+    return ranked.select(key, "source", "predicted", "seq")
