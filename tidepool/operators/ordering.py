@@ -81,7 +81,7 @@ def ordered_positions(
     value_col: str | None = None,
     cum_col: str = "cum",
     stop_at: float | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Add a 1-based global position (and a running total of ``value_col``).
 
@@ -91,6 +91,7 @@ def ordered_positions(
     Running totals of decimal values are exact and independent of
     partitioning.
     """
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     n = df.count()
     window_value = F.col(value_col) if value_col else None
     if n <= rows_per_bucket:
