@@ -2,7 +2,7 @@
 
 Jobs write their outputs and checkpoints below the folder the cluster
 names in ``spark.checkpoint.dir`` (a shared file system on a cluster).
-An explicit ``tidepool.output.dir`` setting takes precedence for outputs.
+An explicit ``spark.tidepool.output.dir`` setting takes precedence for outputs.
 Only a local-mode session without either setting gets a fresh private
 folder, because a machine-local folder is never visible to a cluster's
 executors.
@@ -14,7 +14,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_CONF = "tidepool.output.dir"
+OUTPUT_CONF = "spark.tidepool.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
