@@ -168,8 +168,11 @@ def filter_tokens(
     lemma_map = _literal_map(lemmas)
     stop = F.array(*[F.lit(w) for w in sorted(set(stop_words))]) if stop_words else F.array().cast("array<string>")
     lemmatised = F.transform(F.col("tokens"), lambda t: F.coalesce(F.try_element_at(lemma_map, t), t))
-    merged = merge_pairs(lemmatised, pairs)
-    return tokens.select(*SENT_KEY, F.filter(merged, lambda t: keep_token(t, stop)).alias("tokens"))
+    # The pair scan reads the lemmatised list once per position, so it is
+    # computed into its own column first rather than inlined into the scan.
+    staged = tokens.select(*SENT_KEY, lemmatised.alias("_lemmas"))
+    merged = merge_pairs(F.col("_lemmas"), pairs)
+    return staged.select(*SENT_KEY, F.filter(merged, lambda t: keep_token(t, stop)).alias("tokens"))
 
 
 def adjacent_pairs(tokens: Column) -> Column:

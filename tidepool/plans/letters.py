@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.operators import text as tx
 from tidepool.operators import topics as tp
 from tidepool.operators.joins import collect_bounded
-from tidepool.session import cut_lineage, output_dir
+from tidepool.session import cut_lineage, output_dir, spread
 from tidepool.sources.tables import read_table
 
 STOPWORD_LIMIT = 1_000_000
@@ -29,7 +29,7 @@ RELEVANCE_WEIGHT = 0.6
 
 def read_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Letter files with empty lines dropped and the rest joined."""
-    return tx.read_letters(read_table(spark, tables_dir, "letter_files"))
+    return tx.read_letters(spread(read_table(spark, tables_dir, "letter_files")))
 
 
 def split_letters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tidepool.operators import encoding as enc
 from tidepool.operators import receipts as rc
 from tidepool.operators.joins import collect_bounded
 from tidepool.operators.similarity import edit_similarity_pairs, hamming_pairs
-from tidepool.session import output_dir
+from tidepool.session import output_dir, spread
 from tidepool.sources import stores
 from tidepool.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def noise_patterns(spark: SparkSession, tables_dir: str) -> list[str]:
 def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded lines with ``clean_text`` (retailer spellings removed)."""
     patterns = noise_patterns(spark, tables_dir)
-    lines = receipt_lines(spark, tables_dir)
+    lines = spread(receipt_lines(spark, tables_dir))
     return lines.withColumn("clean_text", rc.strip_noise(F.col("product_text"), patterns))
 
 

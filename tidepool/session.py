@@ -60,3 +60,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` partitions (default:
+    the session's parallelism) before CPU-heavy row-wise work.
+
+    A large input already arrives in many splits and is returned as it
+    is; a small file with one row group would otherwise put all the
+    parsing or text work into one task."""
+    sc = df.sparkSession.sparkContext
+    target = min_partitions or sc.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
