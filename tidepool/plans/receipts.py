@@ -25,7 +25,7 @@ DEFAULT_TARGET = "tax"
 
 
 def receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rc.load_receipts(read_table(spark, tables_dir, "receipt_lines"))
+    return rc.load_receipts(spread(read_table(spark, tables_dir, "receipt_lines")))
 
 
 def noise_patterns(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -40,7 +40,7 @@ def noise_patterns(spark: SparkSession, tables_dir: str) -> list[str]:
 def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded lines with ``clean_text`` (retailer spellings removed)."""
     patterns = noise_patterns(spark, tables_dir)
-    lines = spread(receipt_lines(spark, tables_dir))
+    lines = receipt_lines(spark, tables_dir)
     return lines.withColumn("clean_text", rc.strip_noise(F.col("product_text"), patterns))
 
 
@@ -393,13 +393,12 @@ def receipt_encoded_width(spark: SparkSession, tables_dir: str, extra: int = 0)
     return enc.encoded_width(receipt_lines(spark, tables_dir), "product_text", codes, extra)
 
 
-def _features(spark: SparkSession, tables_dir: str, extra: int = 0) -> DataFrame:
+def _features(spark: SparkSession, tables_dir: str, extra: int = 0, distinct: bool = False) -> DataFrame:
     codes = _codes(spark, tables_dir)
     lines = receipt_lines(spark, tables_dir)
     width = collect_bounded(enc.encoded_width(lines, "product_text", codes, extra), 1, "width")[0]["width"]
-    return enc.prefix_features(lines, "product_text", codes, int(width)).withColumn(
-        "n_bits", F.length(enc.encoded_bits(F.col("product_text"), codes))
-    )
+    rows = lines.select("product_text").distinct() if distinct else lines
+    return enc.prefix_features(rows, "product_text", codes, int(width))
 
 
 def receipt_prefix_features(spark: SparkSession, tables_dir: str, extra: int = 0) -> DataFrame:
@@ -425,5 +424,5 @@ def receipt_prefix_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def receipt_hamming_pairs(spark: SparkSession, tables_dir: str, max_dist: float = 0.05) -> DataFrame:
     """Pairs of distinct texts whose code vectors differ in at most
     ``max_dist`` of their positions."""
-    feats = _features(spark, tables_dir)
+    feats = _features(spark, tables_dir, distinct=True)
     return hamming_pairs(feats, "product_text", "features", "n_bits", max_dist)

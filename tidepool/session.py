@@ -67,10 +67,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     the session's parallelism) before CPU-heavy row-wise work.
 
     A large input already arrives in many splits and is returned as it
-    is; a small file with one row group would otherwise put all the
-    parsing or text work into one task."""
+    is.  A small one (fewer splits than cores, e.g. one file with one row
+    group) is repartitioned and checkpointed: without the checkpoint the
+    optimizer would push filters on the heavy expressions below the
+    repartition, back into the single scan task."""
     sc = df.sparkSession.sparkContext
     target = min_partitions or sc.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return cut_lineage(df.repartition(target))
