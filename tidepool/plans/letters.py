@@ -9,6 +9,7 @@ steps are checked against a plain-Python version of the same rules.
 from __future__ import annotations
 
 import string
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,24 +146,32 @@ def topic_coherence(spark: SparkSession, tables_dir: str, k: int = TOPICS) -> Da
 
 
 def sweep_topic_counts(
-    docs: DataFrame, ks: list[int] = TOPIC_COUNTS, iterations: int = SWEEP_ITERATIONS
+    docs: DataFrame, ks: list[int] = TOPIC_COUNTS, iterations: int = SWEEP_ITERATIONS, parallel: int = 3
 ) -> tuple[DataFrame, tp.TopicFit]:
     """Fit one model per k, score each by mean coherence; the best k wins
-    (the largest on a tie).  Returns the scores and the best fit."""
+    (the largest on a tie).  Returns the scores and the best fit.
+
+    The fits are independent, so up to ``parallel`` of them run as
+    concurrent Spark jobs; each fit alone leaves most cores idle."""
     vectorizer, vectors = tp.vectorize(docs)
     vectors = cut_lineage(vectors)
-    scores, best, best_score = [], None, None
-    for k in ks:
+
+    def score(k: int) -> tuple[int, float, tp.TopicFit]:
         fit = tp.fit_topics(vectors, vectorizer, k, iterations=iterations)
-        per_topic = tp.coherence(docs, tp.topic_terms(fit)).agg(F.avg("coherence").alias("c")).collect()[0]["c"]
-        scores.append((k, float(per_topic)))
-        if best_score is None or per_topic >= best_score:
-            best, best_score = fit, per_topic
+        mean = tp.coherence(docs, tp.topic_terms(fit)).agg(F.avg("coherence").alias("c")).collect()[0]["c"]
+        return k, float(mean), fit
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(ks)))) as pool:
+        results = list(pool.map(score, ks))
+    best = None
+    for k, mean, fit in results:
+        if best is None or mean >= best[1]:
+            best = (k, mean, fit)
     spark = docs.sparkSession
-    table = spark.createDataFrame(scores, "k int, coherence double").withColumn(
-        "selected", F.col("k") == F.lit(best.k)
+    table = spark.createDataFrame([(k, c) for k, c, _ in results], "k int, coherence double").withColumn(
+        "selected", F.col("k") == F.lit(best[0])
     )
-    return table, best
+    return table, best[2]
 
 
 def topic_count_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
