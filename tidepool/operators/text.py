@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import lower_strip, ustrip
-from tidepool.operators.joins import broadcast_if_small, collect_bounded
+from tidepool.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, collect_bounded
 from tidepool.operators.ordering import dense_codes
 
 # Salutation that starts every letter, and boilerplate deleted from letters.
@@ -197,8 +197,11 @@ def fit_phrases(sents: DataFrame, min_count: int = 1, threshold: float = 1.0) ->
         uni.agg(F.count(F.lit(1)).alias("u")).crossJoin(bi.agg(F.count(F.lit(1)).alias("b"))), 1, "vocabulary size"
     )[0]
     vocab = v_row["u"] + v_row["b"]
-    a = broadcast_if_small(uni.select(F.col("t").alias("first"), F.col("n").alias("n_a")))
-    b = broadcast_if_small(uni.select(F.col("t").alias("second"), F.col("n").alias("n_b")))
+    # The unigram table's size is known from the count above.
+    small = v_row["u"] <= BROADCAST_ROW_LIMIT
+    a = uni.select(F.col("t").alias("first"), F.col("n").alias("n_a"))
+    b = uni.select(F.col("t").alias("second"), F.col("n").alias("n_b"))
+    a, b = (F.broadcast(a), F.broadcast(b)) if small else (a, b)
     scored = bi.where(F.col("n_ab") >= min_count).join(a, "first").join(b, "second")
     score = (F.col("n_ab") - F.lit(min_count)).cast("double") * F.lit(float(vocab)) / (F.col("n_a") * F.col("n_b"))
     return scored.select("first", "second", "n_ab", score.alias("score")).where(F.col("score") > threshold)
