@@ -152,11 +152,18 @@ def merge_pairs(tokens: Column, pairs: list[tuple[str, str]]) -> Column:
     return F.aggregate(positions, start, step, lambda acc: acc["out"])
 
 
-def keep_token(t: Column, stop: Column) -> Column:
+def keep_token(t: Column, stop_words: list[str]) -> Column:
+    """Cheap tests first; the stop-word test is an ``isin`` over a literal
+    list, which the optimizer turns into a hash-set lookup."""
     sep = F.lit(False)
     for s in TOKEN_SEPARATORS:
         sep = sep | t.contains(s)
-    return ~F.array_contains(stop, t) & ~t.rlike(NUMBER) & (F.length(t) >= MIN_TOKEN_LENGTH) & ~sep
+    keep = (F.length(t) >= MIN_TOKEN_LENGTH) & ~sep
+    # Shorter stop words cannot match a token that passed the length test.
+    long_stops = sorted({w for w in stop_words if len(w) >= MIN_TOKEN_LENGTH})
+    if long_stops:
+        keep = keep & ~t.isin(*long_stops)
+    return keep & ~t.rlike(NUMBER)
 
 
 def filter_tokens(
@@ -166,13 +173,12 @@ def filter_tokens(
     """Lemmatise, join listed pairs, then keep tokens that are not stop
     words or numbers, have at least 4 characters and no separator."""
     lemma_map = _literal_map(lemmas)
-    stop = F.array(*[F.lit(w) for w in sorted(set(stop_words))]) if stop_words else F.array().cast("array<string>")
     lemmatised = F.transform(F.col("tokens"), lambda t: F.coalesce(F.try_element_at(lemma_map, t), t))
     # The pair scan reads the lemmatised list once per position, so it is
     # computed into its own column first rather than inlined into the scan.
     staged = tokens.select(*SENT_KEY, lemmatised.alias("_lemmas"))
     merged = merge_pairs(F.col("_lemmas"), pairs)
-    return staged.select(*SENT_KEY, F.filter(merged, lambda t: keep_token(t, stop)).alias("tokens"))
+    return staged.select(*SENT_KEY, F.filter(merged, lambda t: keep_token(t, stop_words)).alias("tokens"))
 
 
 def adjacent_pairs(tokens: Column) -> Column:
