@@ -18,6 +18,8 @@ CASES = {
     "net_rate_matrix": (P.net_rate_matrix, P.NET_RATE_MATRIX_SQL),
     "team_list_since": (P.team_list_since, P.TEAM_LIST_SINCE_SQL),
     "score_density": (P.score_density, P.SCORE_DENSITY_SQL),
+    "venue_history_lookup": (P.venue_history_lookup, P.VENUE_HISTORY_LOOKUP_SQL),
+    "overtime_share_by_season": (P.overtime_share_by_season, P.OVERTIME_SHARE_BY_SEASON_SQL),
 }
 
 
@@ -63,3 +65,18 @@ def test_rank_is_stable_under_repartition(spark, data_root):
     games = P.load_game_log(spark, tables).repartition(5, "game_id")
     b = m.home_record(games).select("home_team", "rank").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_venue_years_prefers_latest_start(spark):
+    # Made-up venue rows: two franchises share a code with overlapping years.
+    venues = spark.createDataFrame(
+        [("Old ", "Abc", "Old Town ", 1950, 1960, "f", 0), ("New", "Abc", "New Town", 1958, 1970, "f", 1)],
+        "name string, abbrev string, full_name string, startdate int, enddate int, _file string, _row long",
+    )
+    games = spark.createDataFrame(
+        [(1, "1955-56", " Abc"), (2, "1959-60", "Abc"), (3, "1975-76", "Abc"), (4, None, "Abc")],
+        "game_id long, season string, loc_abbr string",
+    )
+    got = {r["game_id"]: (r["venue_team"], r["matched"]) for r in
+           m.lookup_venue_by_season(games, m.venue_years(venues)).collect()}
+    assert got == {1: ("Old", True), 2: ("New", True), 3: (None, False), 4: (None, False)}

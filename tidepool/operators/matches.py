@@ -233,3 +233,49 @@ def score_density(game_log: DataFrame) -> DataFrame:
         .groupBy("home_score", "away_score")
         .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(h - a)).alias("mean_margin"))
     )
+
+
+def venue_years(venues: DataFrame) -> DataFrame:
+    """``(code, year, venue_team, full_name)``: for each venue code and each
+    year inside a row's start and end years, the row that started last
+    (later file rows win ties).  The table is small (codes x years), so
+    games are resolved by an equi-join on (code, year) without a range join."""
+    expanded = venues.select(
+        ustrip("abbrev").alias("code"),
+        F.explode(F.sequence(F.col("startdate"), F.greatest(F.col("startdate"), F.col("enddate")))).alias("year"),
+        ustrip("name").alias("venue_team"),
+        ustrip("full_name").alias("full_name"),
+        F.struct(F.col("startdate"), F.col("_file"), F.col("_row")).alias("_order"),
+    )
+    return expanded.groupBy("code", "year").agg(
+        F.max_by(F.struct("venue_team", "full_name"), "_order").alias("v")
+    ).select("code", "year", "v.venue_team", "v.full_name")
+
+
+def lookup_venue_by_season(game_log: DataFrame, years: DataFrame) -> DataFrame:
+    """Each game's venue resolved for the first year of its season
+    (``1995-96`` -> 1995); ``matched`` false when no venue row covers it."""
+    season_year = F.regexp_extract(F.col("season"), r"^\s*(\d{4})", 1).try_cast("int")
+    games = game_log.select(
+        "game_id", ustrip("loc_abbr").alias("code"), season_year.alias("season_year")
+    )
+    y = broadcast_if_small(years.withColumnRenamed("year", "season_year"))
+    return games.join(y, ["code", "season_year"], "left").select(
+        "game_id", "code", "season_year", "venue_team", "full_name",
+        F.col("venue_team").isNotNull().alias("matched"),
+    )
+
+
+def overtime_by_season(game_log: DataFrame) -> DataFrame:
+    """Per season: games, games that went to overtime, their share, and the
+    mean number of overtime periods of those games."""
+    ot = F.coalesce(F.col("overtime"), F.lit(False))
+    agg = game_log.groupBy("season").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(ot).alias("overtime_games"),
+        F.avg(F.when(ot, F.col("overtime_count"))).alias("mean_overtimes"),
+    )
+    return agg.select(
+        "season", "games", "overtime_games", (F.col("overtime_games") / F.col("games")).alias("overtime_share"),
+        "mean_overtimes",
+    )

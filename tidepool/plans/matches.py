@@ -230,3 +230,42 @@ SELECT home_score, away_score, count(*) AS n, avg(abs(home_score - away_score))
 FROM game_log WHERE home_score IS NOT NULL AND away_score IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def venue_history_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each game's venue team for its season, using the venue list's start
+    and end years (the row that started last wins overlaps)."""
+    years = m.venue_years(read_table(spark, tables_dir, "venues", with_order=True))
+    return m.lookup_venue_by_season(read_table(spark, tables_dir, "game_log"), years)
+
+
+VENUE_HISTORY_LOOKUP_SQL = r"""
+WITH vnum AS (SELECT *, row_number() OVER () AS file_row FROM venues),
+vy AS (
+  SELECT regexp_replace(abbrev, '^\s+|\s+$', '', 'g') AS code, unnest(range(startdate, greatest(startdate, enddate) + 1)) AS year,
+         regexp_replace(name, '^\s+|\s+$', '', 'g') AS venue_team, regexp_replace(full_name, '^\s+|\s+$', '', 'g') AS full_name,
+         startdate, file_row
+  FROM vnum),
+best AS (
+  SELECT code, year, arg_max(venue_team, startdate * 1000000 + file_row) AS venue_team,
+         arg_max(full_name, startdate * 1000000 + file_row) AS full_name
+  FROM vy GROUP BY code, year),
+g AS (SELECT game_id, regexp_replace(loc_abbr, '^\s+|\s+$', '', 'g') AS code,
+             TRY_CAST(regexp_extract(season, '^\s*(\d{4})', 1) AS INTEGER) AS season_year FROM game_log)
+SELECT g.game_id, g.code, g.season_year, b.venue_team, b.full_name, b.venue_team IS NOT NULL AS matched
+FROM g LEFT JOIN best b ON b.code = g.code AND b.year = g.season_year
+"""
+
+
+def overtime_share_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of games that went to overtime, and mean overtime periods of
+    those games, per season."""
+    return m.overtime_by_season(read_table(spark, tables_dir, "game_log"))
+
+
+OVERTIME_SHARE_BY_SEASON_SQL = r"""
+SELECT season, count(*) AS games, count(*) FILTER (WHERE coalesce(overtime, false)) AS overtime_games,
+       count(*) FILTER (WHERE coalesce(overtime, false)) / count(*) AS overtime_share,
+       avg(CASE WHEN coalesce(overtime, false) THEN overtime_count END) AS mean_overtimes
+FROM game_log GROUP BY season
+"""
