@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ustrip
-from tidepool.operators.joins import broadcast_if_small
+from tidepool.operators.joins import broadcast_if_small, collect_bounded
 from tidepool.operators.ordering import asc, desc, ordered_positions
 
+# Most teams a rate matrix is built for (the grid has this many squared rows).
+MAX_MEMBERS = 2_000
+
 GAME_COLUMNS = [
     "game_id", "season", "game_date", "year", "month", "day", "dayofweek",
     "loc_abbr", "home_team", "away_team", "home_score", "away_score",
@@ -189,9 +192,13 @@ def pair_grid(games: DataFrame, since: int = 2010, missing_losses: int = 1) -> D
     a zero loss count becomes ``missing_losses``."""
     recent = games.where((F.col("year") >= since) & F.col("winner").isNotNull())
     members = recent.select(F.col("away_team").alias("team")).distinct()
-    others = broadcast_if_small(members.select(F.col("team").alias("opponent")))
+    # The grid is every member against every member; the member list is a
+    # league's teams, collected under a size check and expanded per team.
+    names = [r["team"] for r in collect_bounded(members.orderBy("team"), MAX_MEMBERS, "grid members")]
+    everyone = F.array(*[F.lit(t) for t in names]) if names else F.array().cast("array<string>")
+    grid_keys = members.select("team", F.explode(everyone).alias("opponent"))
     counts = head_to_head(recent).select("team", "opponent", "wins", "losses")
-    grid = members.crossJoin(others).join(counts, ["team", "opponent"], "left")
+    grid = grid_keys.join(counts, ["team", "opponent"], "left")
     losses = F.coalesce(F.col("losses"), F.lit(0))
     return grid.select(
         "team", "opponent",

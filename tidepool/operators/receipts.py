@@ -214,10 +214,9 @@ def top_chunks(df: DataFrame, text: str, label: str, target: str, size: int, n:
         .groupBy("chunk")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    top = counts.orderBy(F.desc("n"), F.asc("chunk")).limit(n)
-    return top.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("chunk"))).cast("int")
-    )
+    rows = collect_bounded(counts.orderBy(F.desc("n"), F.asc("chunk")).limit(n), n, "top chunks")
+    out = [(r["chunk"], r["n"], i + 1) for i, r in enumerate(rows)]
+    return df.sparkSession.createDataFrame(out, "chunk string, n bigint, rank int")
 
 
 ALL_DIGITS = "^[0-9]+$"

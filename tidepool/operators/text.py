@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import lower_strip, ustrip
@@ -199,12 +199,10 @@ def fit_phrases(sents: DataFrame, min_count: int = 1, threshold: float = 1.0) ->
         .groupBy("first", "second")
         .agg(F.count(F.lit(1)).alias("n_ab"))
     )
-    v_row = collect_bounded(
-        uni.agg(F.count(F.lit(1)).alias("u")).crossJoin(bi.agg(F.count(F.lit(1)).alias("b"))), 1, "vocabulary size"
-    )[0]
-    vocab = v_row["u"] + v_row["b"]
+    n_uni, n_bi = uni.count(), bi.count()
+    vocab = n_uni + n_bi
     # The unigram table's size is known from the count above.
-    small = v_row["u"] <= BROADCAST_ROW_LIMIT
+    small = n_uni <= BROADCAST_ROW_LIMIT
     a = uni.select(F.col("t").alias("first"), F.col("n").alias("n_a"))
     b = uni.select(F.col("t").alias("second"), F.col("n").alias("n_b"))
     a, b = (F.broadcast(a), F.broadcast(b)) if small else (a, b)
@@ -285,13 +283,10 @@ def top_terms(docs: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, term, n, weight)``: the k most frequent terms (ties by
     term), weight relative to the most frequent."""
     counts = docs.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.desc("n"), F.asc("term")).limit(k)
-    # Windows over the k rows kept, not over the corpus.
-    w = Window.orderBy(F.desc("n"), F.asc("term"))
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"), "term", "n",
-        (F.col("n") / F.max("n").over(Window.partitionBy())).alias("weight"),
-    )
+    rows = collect_bounded(counts.orderBy(F.desc("n"), F.asc("term")).limit(k), k, "top terms")
+    top_n = rows[0]["n"] if rows else 1
+    out = [(i + 1, r["term"], r["n"], r["n"] / top_n) for i, r in enumerate(rows)]
+    return docs.sparkSession.createDataFrame(out, "rank int, term string, n bigint, weight double")
 
 
 def distinct_estimates(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
