@@ -15,7 +15,7 @@ from tidepool.operators import encoding as enc
 from tidepool.operators import receipts as rc
 from tidepool.operators.joins import collect_bounded
 from tidepool.operators.similarity import edit_similarity_pairs, hamming_pairs
-from tidepool.session import output_dir, spread
+from tidepool.session import cut_lineage, output_dir, spread
 from tidepool.sources import stores
 from tidepool.sources.tables import read_table
 
@@ -394,11 +394,18 @@ def receipt_encoded_width(spark: SparkSession, tables_dir: str, extra: int = 0)
 
 
 def _features(spark: SparkSession, tables_dir: str, extra: int = 0, distinct: bool = False) -> DataFrame:
+    """Prefix-code features of every line, or of each distinct text.  The
+    distinct texts' bits are computed once and give the width as well."""
     codes = _codes(spark, tables_dir)
     lines = receipt_lines(spark, tables_dir)
-    width = collect_bounded(enc.encoded_width(lines, "product_text", codes, extra), 1, "width")[0]["width"]
-    rows = lines.select("product_text").distinct() if distinct else lines
-    return enc.prefix_features(rows, "product_text", codes, int(width))
+    texts = cut_lineage(
+        lines.select("product_text").distinct().withColumn("_bits", enc.code_bit_array(F.col("product_text"), codes))
+    )
+    longest = collect_bounded(texts.agg(F.max(F.size("_bits")).alias("w")), 1, "width")[0]["w"]
+    width = int(longest or 0) + extra
+    if distinct:
+        return enc.prefix_features(texts.drop("_bits"), "product_text", codes, width)
+    return enc.prefix_features(lines, "product_text", codes, width)
 
 
 def receipt_prefix_features(spark: SparkSession, tables_dir: str, extra: int = 0) -> DataFrame:
