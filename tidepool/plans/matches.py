@@ -23,7 +23,7 @@ def load_game_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # A view of the game log with winner, margin and calendar parts, shared by
-# the reference queries below.
+# the SQL statements below.
 GAMES_CTE = r"""
 games AS (
   SELECT game_id, season, game_date,
