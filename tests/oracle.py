@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run in DuckDB."""
+"""Compare a Spark result with the same result stated in SQL and run in DuckDB."""
 
 from __future__ import annotations
 
