@@ -52,3 +52,12 @@ def test_dense_codes_follow_value_order(spark):
     with with_small_buckets(5):
         got = {r["label"]: r["code"] for r in dense_codes(df, "label").collect()}
     assert got == {v: i for i, v in enumerate(sorted(got))}
+
+
+def test_unique_keys_skip_the_tie_break(spark):
+    df = _rows(spark)
+    w = Window.orderBy(F.asc("id"))
+    want = {r["id"]: r["p"] for r in df.select("id", F.row_number().over(w).alias("p")).collect()}
+    with with_small_buckets(300):
+        got = ordered_positions(df, [asc("id")], unique=True).collect()
+    assert {r["id"]: r["pos"] for r in got} == want

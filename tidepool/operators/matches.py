@@ -136,7 +136,7 @@ def home_record(games: DataFrame) -> DataFrame:
         .withColumn("win_share_adj", F.col("win_share") / F.col("n_years"))
         .withColumn("loss_share_adj", F.col("loss_share") / F.col("n_years"))
     )
-    ranked = ordered_positions(agg, [desc("win_share"), asc("home_team")], pos_col="_pos")
+    ranked = ordered_positions(agg, [desc("win_share"), asc("home_team")], pos_col="_pos", unique=True)
     return ranked.select(
         "home_team", "years", "n_years", "wins", "losses", "games", "win_share",
         "loss_share", "win_share_adj", "loss_share_adj",

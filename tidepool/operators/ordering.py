@@ -82,6 +82,7 @@ def ordered_positions(
     cum_col: str = "cum",
     stop_at: float | None = None,
     rows_per_bucket: int | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Add a 1-based global position (and a running total of ``value_col``).
 
@@ -90,6 +91,11 @@ def ordered_positions(
     values are non-negative, so the running total never decreases).
     Running totals of decimal values are exact and independent of
     partitioning.
+
+    ``unique`` declares that no two rows share the whole key.  Such an
+    input is bucketed by its key alone; otherwise it is checkpointed first
+    so that a tie-break id is stable between the counting pass and the
+    window pass, and a group of equal keys can span buckets.
     """
     rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     n = df.count()
@@ -104,7 +110,10 @@ def ordered_positions(
         return out
 
     buckets = min(MAX_BUCKETS, -(-n // rows_per_bucket))
-    base = cut_lineage(df).withColumn("_tie", F.monotonically_increasing_id())
+    if unique:
+        base = df.withColumn("_tie", F.lit(0).cast("bigint"))
+    else:
+        base = cut_lineage(df).withColumn("_tie", F.monotonically_increasing_id())
     key = _sort_key(base, keys, ["_tie"])
     fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / n)
     sample = (
@@ -173,5 +182,5 @@ def dense_codes(
     """Consecutive integer codes for the distinct values of ``value_col``
     in ascending (binary string) order, starting at ``start``."""
     distinct = df.select(value_col).where(F.col(value_col).isNotNull()).distinct()
-    ranked = ordered_positions(distinct, [asc(value_col)], pos_col="_p")
+    ranked = ordered_positions(distinct, [asc(value_col)], pos_col="_p", unique=True)
     return ranked.select(value_col, (F.col("_p") - 1 + F.lit(start)).cast("bigint").alias(code_col))
