@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import matches as m
-from tidepool.sources.tables import read_table
+from tidepool.session import output_dir
+from tidepool.sources import files
+from tidepool.sources.tables import SCHEMAS, read_table
 
 
 def _games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,3 +271,13 @@ SELECT season, count(*) AS games, count(*) FILTER (WHERE coalesce(overtime, fals
        avg(CASE WHEN coalesce(overtime, false) THEN overtime_count END) AS mean_overtimes
 FROM game_log GROUP BY season
 """
+
+
+def game_log_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the game log as CSV with a header row (replacing earlier
+    output) and read it back with its declared schema and key."""
+    path = files.write_table(read_table(spark, tables_dir, "game_log"), output_dir(spark, "game_log_csv"))
+    return files.read_csv_table(spark, path, SCHEMAS["game_log"], key="game_id")
+
+
+GAME_LOG_CSV_ROUNDTRIP_SQL = "SELECT * FROM game_log"
