@@ -280,3 +280,21 @@ def test_store_rejects_unknown_name(spark, tmp_path):
 
     with pytest.raises(stores.UnknownName):
         stores.load_mapping(spark, str(tmp_path), "never_saved")
+
+
+def test_synthetic_texts_follow_their_class(spark, data_root):
+    tables = str(data_root / "odd")
+    out = P.receipt_synthetic_padding(spark, tables, min_size=300, seed=11)
+    real = P.load_receipt_lines(spark, tables).where(F.col("category").isNotNull())
+    stats = {r["category"]: (r["n"], r["len"]) for r in real.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n"), F.floor(F.avg(F.length("product_text"))).alias("len")).collect()}
+    chars = {}
+    for r in real.select("category", "product_text").collect():
+        chars.setdefault(r["category"], set()).update(r["product_text"])
+    synth = out.where("is_synthetic").select("category", "product_text").collect()
+    per_class = {}
+    for r in synth:
+        per_class[r["category"]] = per_class.get(r["category"], 0) + 1
+        assert len(r["product_text"]) == stats[r["category"]][1]
+        assert set(r["product_text"]) <= chars[r["category"]]
+    assert per_class == {c: 300 - n for c, (n, length) in stats.items() if n < 300 and length > 0}
