@@ -22,6 +22,7 @@ CASES = {
     "vendor_segment_profile": (P.vendor_segment_profile, P.VENDOR_SEGMENT_PROFILE_SQL),
     "stone_price_describe": (P.stone_price_describe, P.STONE_PRICE_DESCRIBE_SQL),
     "markup_density": (P.markup_density, P.MARKUP_DENSITY_SQL),
+    "markup_histogram": (P.markup_histogram, P.MARKUP_HISTOGRAM_SQL),
     "carat_retail_density": (P.carat_retail_density, P.CARAT_RETAIL_DENSITY_SQL),
     "stone_ordinal_grades": (P.stone_ordinal_grades, P.STONE_ORDINAL_GRADES_SQL),
     "stone_feature_table": (P.stone_feature_table, P.STONE_FEATURE_TABLE_SQL),

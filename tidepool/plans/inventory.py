@@ -385,3 +385,22 @@ def stone_train_test_split(
     """Repeatable 90/10 split of the model rows, shared by both targets."""
     ids = inv.complete_rows(_clean(spark, tables_dir)).select("id")
     return ids.select("id", split_part(F.col("id"), seed, fraction).alias("part"))
+
+
+MARKUP_HISTOGRAM_SQL = r"""
+WITH x AS (SELECT retail / price AS x FROM stones WHERE price > 0 AND retail IS NOT NULL),
+s AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi,
+             quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr FROM x),
+k0 AS (SELECT *, CAST(ceil(log2(n)) + 1 AS INTEGER) AS ks FROM s),
+k1 AS (SELECT *, CASE WHEN iqr = 0 OR hi = lo THEN ks
+                      ELSE greatest(1, least(ks, CAST(ceil((hi - lo) / (2 * iqr * pow(n, -1.0 / 3))) AS INTEGER))) END AS k
+       FROM k0),
+w AS (SELECT *, (hi - lo) / k AS width FROM k1),
+b0 AS (SELECT x.x, w.lo, w.width, w.k, CAST(floor((x.x - w.lo) / w.width) AS INTEGER) + 1 AS b FROM x, w WHERE w.width > 0),
+b1 AS (SELECT CASE WHEN x < lo + (b - 1) * width THEN b - 1 WHEN x >= lo + b * width THEN b + 1 ELSE b END AS b, k FROM b0),
+counts AS (SELECT least(greatest(b, 1), k) AS bin, count(*) AS n FROM b1 GROUP BY 1),
+grid AS (SELECT CAST(i AS INTEGER) AS bin FROM w, range(1, w.k + 1) t(i))
+SELECT g.bin, w.lo + (g.bin - 1) * w.width AS bin_lo, w.lo + g.bin * w.width AS bin_hi,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM grid g CROSS JOIN w LEFT JOIN counts c ON c.bin = g.bin
+"""
