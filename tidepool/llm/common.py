@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20) -> Itera
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(np.array(pa.compute.binary_length(batch["text"]).fill_null(0), np.int64))
+        ends = np.cumsum(np.array(pc.binary_length(batch["text"]).fill_null(0), np.int64))
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
