@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import read_documents
+from tidepool.llm.common import read_documents, slices
 
 # The pattern that goes with the rank files: tokens never cross its matches.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,62 +48,73 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("local", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+class Coder:
+    """Encodes texts to ids and decodes ids to bytes."""
+
+    def __init__(self, ranks: bytes) -> None:
+        self.encoding = encoding(ranks)
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Token ids; a null or empty text has none.  Strings that name
+        special tokens are ordinary text."""
+        found = [self.encoding.encode_to_numpy(x, disallowed_special=()) for x in parts(text or "") if x]
+        return np.concatenate(found).astype("<u4") if found else np.empty(0, "<u4")
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that ``ids`` stand for.  They are not forced into text,
+        since a token may hold a part of a character."""
+        return self.encoding.decode_bytes(ids.tolist())
+
+
 def encode(text: Column, ranks: bytes) -> Column:
-    """Token ids of ``text``; a null or empty text has none.  Strings that
-    name special tokens are ordinary text."""
+    """Token ids of a text column, as ``Coder.encode`` gives them."""
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = encoding(ranks)
+        coder = Coder(ranks)
         for texts in batches:
-            found, ends = [], [0]
-            for value in texts:
-                own = [coder.encode_to_numpy(x, disallowed_special=()) for x in parts(value.as_py() or "") if x]
-                found += own
-                ends.append(ends[-1] + sum(map(len, own)))
-            flat = np.concatenate(found).astype(np.int32) if found else np.empty(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+            found = [coder.encode(x.as_py()).view("<i4") for x in texts]
+            ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+            flat = np.concatenate([np.empty(0, np.int32), *found])
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
     return ids(text)
 
 
-def _rows(lists: pa.ListArray) -> Iterator[np.ndarray]:
-    values, ends = np.asarray(lists.values), np.asarray(lists.offsets)
-    for start, stop in zip(ends[:-1], ends[1:], strict=True):
-        yield values[start:stop]
-
-
 def decode(ids: Column, ranks: bytes) -> Column:
-    """The bytes that ``ids`` stand for.  They are not forced into text, since
-    a token may hold a part of a character."""
+    """Decoded bytes of an id column; null ids stand for no bytes."""
 
     @F.arrow_udf("binary")
     def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = encoding(ranks)
+        coder = Coder(ranks)
         for lists in batches:
-            yield pa.array([coder.decode_bytes(x.tolist()) for x in _rows(lists)], pa.binary())
+            yield pa.array([coder.decode(np.array(x.as_py() or [], "<u4")) for x in lists], pa.binary())
 
     return content(ids)
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 of the ids as little-endian unsigned 32-bit integers."""
+def round_trips(documents: DataFrame, ranks: bytes) -> DataFrame:
+    """Encode and decode every ``text``: (``doc_id``, ``n_tokens``,
+    ``ids_sha256``, ``decoded_sha256``), in one pass that keeps neither ids
+    nor bytes of more than one document."""
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in _rows(lists)], pa.string())
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = Coder(ranks)
+        for batch in slices(batches):
+            counts, ids_sha, decoded_sha = [], [], []
+            for text in batch["text"]:
+                ids = coder.encode(text.as_py())
+                counts.append(len(ids))
+                ids_sha.append(hashlib.sha256(ids).hexdigest())
+                decoded_sha.append(hashlib.sha256(coder.decode(ids)).hexdigest())
+            columns = [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids_sha), pa.array(decoded_sha)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return digest(ids)
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(digests, schema)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of ids and decoded bytes for every document."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    ranks = read_ranks(f"{folder}/byte_bpe_multi_50k.tiktoken")
-    encoded = read_documents(spark, tables_dir).select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    return round_trips(read_documents(spark, tables_dir), read_ranks(f"{folder}/byte_bpe_multi_50k.tiktoken"))
