@@ -52,6 +52,25 @@ def test_byte_pairs_are_those_of_whole_texts(spark, tmp_path):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
 
 
+def test_id_and_byte_columns(spark):
+    from pyspark.sql import functions as F
+
+    ranks = byte_pairs.read_ranks(folder("byte_bpe_multi_50k.tiktoken"))
+    table = spark.createDataFrame([("größe \U0001f600",), (None,), ("",)], "text string")
+    coded = table.withColumn("ids", byte_pairs.encode(F.col("text"), ranks))
+    rows = coded.withColumn("bytes", byte_pairs.decode(F.col("ids"), ranks)).collect()
+    assert [bytes(r["bytes"]).decode() for r in rows] == [r.text or "" for r in rows]
+    assert len(rows[0].ids) > 2
+
+
+def test_words_are_encoded_as_in_whole_texts():
+    whole = Tokenizer.from_file(folder("byte_bpe_50k.json"))
+    whole.encode_special_tokens = True
+    coder = token_files.PieceEncoder(open(folder("byte_bpe_50k.json"), encoding="utf-8").read())
+    for text in ["it's  'so' \n\n 's !'s a''s x²2 _a_1", "\t tabs\tand  two \r\n", "über\xa0 \xa0wide \x1c", "<|endoftext|>", "a" * 999]:
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_long_texts_are_cut_at_safe_places():
     text = "word's  and 12 été!\n\n next" * 400
     cut = list(byte_pairs.parts(text, 100))

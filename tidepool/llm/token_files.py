@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -28,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidepool.llm.common import input_splits, read_documents, shared_folder
+from tidepool.llm.byte_pairs import PATTERN
+from tidepool.llm.common import input_splits, read_documents, shared_folder, slices
 from tidepool.session import cut_lineage
 
 SKIPPABLE_DOCS, SKIPPABLE_SEEK, SEEK_MAGIC = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
@@ -40,36 +42,56 @@ NO_ID = -(1 << 63)
 PIECE = re.compile(r"\s*\S+|\s+")
 # White space on which regular-expression engines disagree, or that is not ASCII.
 RARE_SPACE = re.compile(r"[^\S \t-\r]")
-MAX_KNOWN_PIECES = 300_000
+WORD = regex.compile(PATTERN)
+MAX_KNOWN = 200_000
+
+
+def byte_characters() -> dict[int, str]:
+    """The printable character that stands for each byte in the vocabulary:
+    itself if it is printable in Latin-1, else the next one from U+0100."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class Known(dict):
+    """Results of a function by argument.  They are forgotten when there are
+    ``MAX_KNOWN``, which bounds memory and changes no result."""
+
+    def __init__(self, compute) -> None:
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= MAX_KNOWN:
+            self.clear()
+        found = self[key] = self.compute(key)
+        return found
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizers model, each distinct piece once.
+    """Encodes texts with a byte-level tokenizers model, seldom the same word twice.
 
-    The pieces already seen are kept up to ``MAX_KNOWN_PIECES`` and then
-    forgotten, which bounds memory and changes no result."""
+    Texts are cut at white space and then by the model's own split pattern.
+    The library encodes each word that results, and texts with unusual white
+    space whole."""
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.characters = byte_characters()
+        words = Known(self._word)
+        self.pieces = Known(lambda piece: b"".join([words[x] for x in WORD.findall(piece)]))
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _word(self, word: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.characters))
+        return struct.pack(f"<{len(tokens)}I", *[x.id for x in tokens])
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as packed little-endian uint32."""
         if RARE_SPACE.search(text):
-            return self._encode([text])[0]
-        pieces = PIECE.findall(text)
-        new = list(set(pieces).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > MAX_KNOWN_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
-            self.known.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(self.known.__getitem__, pieces))
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
 
 
 def write_file(output, documents: Iterator[tuple[int, bytes]], frame_ids: int = FRAME_IDS) -> tuple[int, int]:
@@ -176,7 +198,7 @@ def write_token_files(documents: DataFrame, folder: str, model: str, end_id: int
         coder = PieceEncoder(model)
         rows = (
             (NO_ID if key is None else key, coder.encode(text.as_py() or "") + end)
-            for batch in batches
+            for batch in slices(batches)
             for key, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True)
         )
         with _open(path, "w") as output:
