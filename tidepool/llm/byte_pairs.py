@@ -114,6 +114,25 @@ def round_trips(documents: DataFrame, ranks: bytes) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(digests, schema)
 
 
+def token_ids(documents: DataFrame, ranks: bytes) -> DataFrame:
+    """(``doc_id``, ``ids``) of every ``text``.  Ids that do not decode to the
+    text's bytes fail the job."""
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = Coder(ranks)
+        for batch in slices(batches):
+            found = []
+            for text in batch["text"].to_pylist():
+                found.append(coder.encode(text))
+                if coder.decode(found[-1]) != (text or "").encode():
+                    raise ValueError("token ids do not decode to their text")
+            ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view("<i4")))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids array<int>")
+
+
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of ids and decoded bytes for every document."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]

@@ -266,6 +266,20 @@ def near_groups(documents: DataFrame) -> DataFrame:
     )
 
 
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each group of similar texts; rows without
+    words all stay.  Rows are told apart by ``doc_id`` and ``text``, so ids may
+    repeat; of rows with the same id and text, one stays."""
+    key = F.xxhash64("doc_id", "text")
+    groups = stage(near_groups(documents.select(key.alias("doc_id"), "text")).where("n_shingles > 0"), "text-groups")
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_document")).distinct()
+    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_document")).count().where("count > 1")
+    kept = documents.withColumn("_document", key).join(others, "_document", "left_anti")
+    single = kept.join(repeated, "_document", "left_anti")
+    first = kept.join(repeated, "_document", "left_semi").dropDuplicates(["_document"])
+    return single.unionByName(first).select(*documents.columns)
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingle count and group of every document."""
     return near_groups(read_documents(spark, tables_dir))
