@@ -23,7 +23,7 @@ from tidepool.llm.common import mixed, read_documents, slices, stage
 from tidepool.llm.tokens import Bytes, counted
 
 WORDS = 5
-GROUPS, FAN_OUT = 32, 8
+GROUPS, FAN_OUT = 256, 8
 # Shingles with this share of all count as frequent and are ordered last; there
 # are at most 2 / share of them.  The order decides the speed, not the result.
 FREQUENT_SHARE = 1e-6
@@ -124,8 +124,9 @@ def described(documents: DataFrame) -> DataFrame:
 
 
 def full_sets(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(``set``, ``codes``) of at least the sets in ``pairs``; a filter of
-    fixed size leaves out most others."""
+    """(``set``, ``codes``, ``groups``) of at least the sets in ``pairs``: the
+    shingles, and their groups of 65,536.  A filter of fixed size leaves out
+    most other sets."""
     slot = F.shiftrightunsigned("x", 64 - FILTER_BITS)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("x")).select(slot.alias("slot")).distinct().toArrow()
     wanted = np.zeros(1 << FILTER_BITS, bool)
@@ -141,27 +142,65 @@ def full_sets(documents: DataFrame, pairs: DataFrame) -> DataFrame:
             hits = np.flatnonzero(wanted[(ids.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
             hits = [i for i in hits.tolist() if ids[i] not in seen and not seen.add(ids[i])]
             packed = [codes[ends[i - 1] if i else 0 : ends[i]].tobytes() for i in hits]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[hits] if hits else ids[:0]), pa.array(packed, pa.binary())], ["set", "codes"])
+            groups = [np.frombuffer(x, np.uint64).astype(np.uint16).tobytes() for x in packed]
+            columns = [pa.array(ids[hits] if hits else ids[:0]), pa.array(packed, pa.binary()), pa.array(groups, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["set", "codes", "groups"])
 
-    return documents.select("text").mapInArrow(chosen, "set long, codes binary").dropDuplicates(["set"])
+    return documents.select("text").mapInArrow(chosen, "set long, codes binary, groups binary").dropDuplicates(["set"])
+
+
+def corners(packed: list[bytes]) -> np.ndarray:
+    """Count vectors from their stored form."""
+    return np.frombuffer(b"".join(packed), np.int32).reshape(-1, GROUPS)
+
+
+def likely(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The pairs that the bound from their count vectors allows."""
+
+    @F.arrow_udf("boolean")
+    def allowed(one: pa.Array, other: pa.Array, total: pa.Array) -> pa.Array:
+        minima = np.minimum(corners(one.to_pylist()), corners(other.to_pylist())).sum(axis=1)
+        return pa.array(7 * minima >= 3 * np.asarray(total))
+
+    first, second = (points.select(F.col("set").alias(x), F.col("n").alias(f"n_{x}"), F.col("counts").alias(f"counts_{x}")) for x in "ab")
+    both = pairs.join(first, "a").join(second, "b").withColumn("total", F.col("n_a") + F.col("n_b"))
+    both = both.where(7 * F.least("n_a", "n_b") >= 3 * F.col("total"))
+    return stage(both.where(allowed("counts_a", "counts_b", "total")).select("a", "b"), "likely-pairs")
 
 
 def linked(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of set ids whose similarity is at least 3/4."""
+    """The pairs (``a``, ``b``) of set ids whose similarity is at least 3/4.
+
+    Long sets fill every group of a count vector, so the bound is taken again
+    with 65,536 groups before the full sets meet."""
+
+    def sizes_allow(overlap: int, one: np.ndarray, other: np.ndarray) -> bool:
+        return 7 * overlap >= 3 * (len(one) + len(other))
+
+    @F.arrow_udf("boolean")
+    def allowed(one: pa.Array, other: pa.Array) -> pa.Array:
+        found = []
+        for x, y in zip(one, other, strict=True):
+            a, b = (np.frombuffer(z.as_py(), np.uint16) for z in (x, y))
+            minima = np.minimum(np.bincount(a, minlength=1 << 16), np.bincount(b, minlength=1 << 16))
+            found.append(sizes_allow(int(minima.sum()), a, b))
+        return pa.array(found, pa.bool_())
 
     @F.arrow_udf("boolean")
     def similar(one: pa.Array, other: pa.Array) -> pa.Array:
         found = []
         for x, y in zip(one, other, strict=True):
             a, b = (np.frombuffer(z.as_py(), np.uint64) for z in (x, y))
-            found.append(7 * len(np.intersect1d(a, b, assume_unique=True)) >= 3 * (len(a) + len(b)))
+            found.append(sizes_allow(len(np.intersect1d(a, b, assume_unique=True)), a, b))
         return pa.array(found, pa.bool_())
 
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        one = sets.select(F.col("set").alias("a"), F.col(column).alias("one"))
+        return pairs.join(one, "a").join(sets.select(F.col("set").alias("b"), F.col(column).alias("other")), "b")
+
     sets = stage(full_sets(documents, pairs), "compared-sets")
-    both = pairs.join(sets.select(F.col("set").alias("a"), F.col("codes").alias("one")), "a").join(
-        sets.select(F.col("set").alias("b"), F.col("codes").alias("other")), "b"
-    )
-    return stage(both.where(similar("one", "other")).select("a", "b"), "linked-sets")
+    close = stage(with_both(pairs, "groups").where(allowed("one", "other")).select("a", "b"), "close-pairs")
+    return stage(with_both(close, "codes").where(similar("one", "other")).select("a", "b"), "linked-sets")
 
 
 def overlapping(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -231,7 +270,8 @@ def near_groups(documents: DataFrame) -> DataFrame:
     )
     blocks = stage(blocks, "shingle-blocks")
     with_leader = stage(blocks.where("set != leader").select(F.col("leader").alias("a"), F.col("set").alias("b")).distinct(), "pairs")
-    links = linked(documents, with_leader)
+    points = stage(rows.where("keys is not null").select("set", "n", "counts").dropDuplicates(["set"]), "count-vectors")
+    links = linked(documents, likely(with_leader, points))
     groups = components(links)
 
     # Blocks that are still in several groups, one of each with the same sets.
@@ -243,12 +283,10 @@ def near_groups(documents: DataFrame) -> DataFrame:
         .groupBy("size", "sets")
         .agg(F.min("key").alias("key"))
     )
-    points = rows.where("keys is not null").select("set", "n", "counts").dropDuplicates(["set"])
 
     def search(block: pa.Table) -> pa.Table:
         ids, group, n = (np.asarray(block[x]) for x in ("set", "group", "n"))
-        corner = np.frombuffer(b"".join(block["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
-        one, other = overlapping(corner, n)
+        one, other = overlapping(corners(block["counts"].to_pylist()), n)
         apart = group[one] != group[other]
         a, b = ids[one[apart]], ids[other[apart]]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
