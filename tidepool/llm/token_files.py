@@ -16,7 +16,9 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +45,7 @@ PIECE = re.compile(r"\s*\S+|\s+")
 # White space on which regular-expression engines disagree, or that is not ASCII.
 RARE_SPACE = re.compile(r"[^\S \t-\r]")
 WORD = regex.compile(PATTERN)
-MAX_KNOWN = 200_000
+MAX_KNOWN = 300_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -55,17 +57,23 @@ def byte_characters() -> dict[int, str]:
 
 
 class Known(dict):
-    """Results of a function by argument.  They are forgotten when there are
-    ``MAX_KNOWN``, which bounds memory and changes no result."""
+    """Results of a function by argument.  The first ``MAX_KNOWN`` are kept,
+    frequent arguments among them, until as many others were computed; then
+    all are forgotten.  This bounds memory and changes no result."""
 
     def __init__(self, compute) -> None:
         super().__init__()
-        self.compute = compute
+        self.compute, self.others = compute, 0
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= MAX_KNOWN:
-            self.clear()
-        found = self[key] = self.compute(key)
+        found = self.compute(key)
+        if len(self) < MAX_KNOWN:
+            self[key] = found
+        else:
+            self.others += 1
+            if self.others == MAX_KNOWN:
+                self.clear()
+                self.others = 0
         return found
 
 
@@ -80,12 +88,17 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
         self.characters = byte_characters()
-        words = Known(self._word)
-        self.pieces = Known(lambda piece: b"".join([words[x] for x in WORD.findall(piece)]))
+        self.tokenize = self.tokenizer.model.tokenize
+        self.words, self.pieces = Known(self._word), Known(self._piece)
 
     def _word(self, word: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.characters))
-        return struct.pack(f"<{len(tokens)}I", *[x.id for x in tokens])
+        tokens = self.tokenize(word.encode().decode("latin-1").translate(self.characters))
+        return array("I", [x.id for x in tokens]).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        if piece[0] == " " and piece[1:].isalpha():  # a word by itself
+            return self._word(piece)
+        return b"".join([self.words[x] for x in WORD.findall(piece)])
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as packed little-endian uint32."""
@@ -94,10 +107,16 @@ class PieceEncoder:
         return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(model: str) -> PieceEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    return PieceEncoder(model)
+
+
 def write_file(output, documents: Iterator[tuple[int, bytes]], frame_ids: int = FRAME_IDS) -> tuple[int, int]:
     """Write (doc_id, packed ids) pairs, ascending by doc_id, and return the
     number of documents and of ids."""
-    press = zstandard.ZstdCompressor(level=3)
+    press = zstandard.ZstdCompressor(level=1)
     seek, first, total = [], [], [0, 0]
 
     def flush(keys: list[int], packed: list[bytes]) -> None:
@@ -195,7 +214,7 @@ def write_token_files(documents: DataFrame, folder: str, model: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.zst"
-        coder = PieceEncoder(model)
+        coder = piece_encoder(model)
         rows = (
             (NO_ID if key is None else key, coder.encode(text.as_py() or "") + end)
             for batch in slices(batches)
