@@ -142,3 +142,11 @@ def test_one_hot_replaces_columns(spark, data_root):
     assert "color_nan" in cols and "vendor_nan" not in cols
     row_sums = df.select(sum(F.col(c) for c in df.columns if c.startswith("shape_")).alias("s"))
     assert {r["s"] for r in row_sums.collect()} == {1}
+
+
+def test_measurements_that_are_not_decimal_numbers_give_nulls(spark):
+    from tidepool.operators.inventory import split_dimensions
+
+    rows = [("6dx4fx3",), ("NaNx4x3",), ("6.5x4x.3",)]
+    found = split_dimensions(spark.createDataFrame(rows, "measurements string")).collect()
+    assert [(r.l_mm, r.w_mm, r.h_mm) for r in found] == [(None,) * 3, (None,) * 3, (6.5, 4.0, 0.3)]

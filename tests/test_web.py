@@ -108,3 +108,13 @@ def test_stream_resumes_without_loss_or_repeats(spark, data_root, tmp_path):
     assert final.groupBy("page_id", "row_no").count().where("count > 1").count() == 0
     cols = want.columns
     assert final.select(*cols).exceptAll(want.select(*cols)).count() == 0
+
+
+def test_a_comment_sign_inside_a_script_hides_nothing_after_it(spark):
+    from pyspark.sql import functions as F
+
+    from tidepool.functions.text import without_inert_markup
+
+    html = "<script>a = '<!--'</script><table>kept</table><!-- <script> --><b>too</b><style>x</style>"
+    rows = spark.createDataFrame([(html,)], "html string").select(without_inert_markup(F.col("html"))).collect()
+    assert rows[0][0] == "<table>kept</table><b>too</b>"

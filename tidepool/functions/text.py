@@ -55,10 +55,10 @@ def html_text(col: Column) -> Column:
 
 def without_inert_markup(html: Column) -> Column:
     """Remove scripts, styles and comments, whose content may look like
-    markup (a table inside a script string must not be parsed)."""
-    html = F.regexp_replace(html, r"(?is)<!--.*?-->", "")
-    html = F.regexp_replace(html, r"(?is)<script\b[^>]*>.*?</script\s*>", "")
-    return F.regexp_replace(html, r"(?is)<style\b[^>]*>.*?</style\s*>", "")
+    markup (a table inside a script string must not be parsed).  Whichever
+    opens first ends first, so a script may hold ``<!--``."""
+    inert = r"(?is)<!--.*?-->|<(script|style)\b[^>]*>.*?</\1\s*>"
+    return F.regexp_replace(html, inert, "")
 
 
 def characters(col: Column) -> Column:

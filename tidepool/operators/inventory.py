@@ -74,7 +74,9 @@ def split_dimensions(df: DataFrame, col: str = "measurements") -> DataFrame:
     exactly three readable numbers gives three nulls."""
     text = F.col(col)
     parts = F.when(text.contains("x"), F.split(text, "x", -1)).otherwise(F.split(text, r"\*", -1))
-    nums = F.transform(parts, lambda p: ustrip(p).try_cast("double"))
+    # A cast alone would also read "4d" or "NaN" as numbers.
+    number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    nums = F.transform(parts, lambda p: F.when(ustrip(p).rlike(number), ustrip(p).try_cast("double")))
     ok = (F.size(parts) == 3) & F.forall(nums, lambda v: v.isNotNull())
     dims = {
         name: F.when(ok, F.get(nums, i))

@@ -303,13 +303,11 @@ def rule_fit(
         rate = stats["fp_rate"]
         if rate is None or band[0] <= rate <= band[1]:
             break
+        nxt = size + 1 if rate > band[1] else size - 1
+        if nxt < min_size or nxt > max_size or passes == max_passes:
+            break
         if rate > band[1]:
             rules = [r for r in rules if r not in set(stats["fp_rules"])]
-            nxt = size + 1
-        else:
-            nxt = size - 1
-        if nxt < min_size or nxt > max_size:
-            break
         size = nxt
     return RuleFit(rules, size, passes, rate)
 

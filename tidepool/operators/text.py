@@ -33,7 +33,7 @@ JOINED_PAIRS = [
 
 # Endings split off a word as their own token ("don't" -> "do", "n't").
 CONTRACTION = r"^(.+?)(n't|'s|'re|'m|'ll|'ve|'d)$"
-WORD = r"[\p{L}\p{N}']+"
+WORD = r"[\p{L}\p{Nd}']+"
 # A token that reads as a number: integer, decimal, exponent, nan, inf.
 NUMBER = r"(?i)^[+-]?((\p{Nd}+\.?\p{Nd}*|\.\p{Nd}+)(e[+-]?\p{Nd}+)?|nan|inf|infinity)$"
 MIN_TOKEN_LENGTH = 4

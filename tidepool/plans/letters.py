@@ -23,8 +23,8 @@ from tidepool.sources.tables import read_table
 STOPWORD_LIMIT = 1_000_000
 TOPICS = 8
 TOPIC_COUNTS = list(range(3, 12))
-LDA_ITERATIONS = 10
-SWEEP_ITERATIONS = 10
+LDA_ITERATIONS = 20
+SWEEP_ITERATIONS = 20
 RELEVANCE_WEIGHT = 0.6
 
 
