@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import contextlib
 
-from tidepool.operators import ordering
-
 
 @contextlib.contextmanager
-def with_small_buckets(rows: int):
-    """Force the distributed ordering path on small inputs."""
-    saved = ordering.ROWS_PER_BUCKET
-    ordering.ROWS_PER_BUCKET = rows
+def unmerged_partitions(spark):
+    """Keep small shuffle partitions apart, as those of a large input are."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
     try:
         yield
     finally:
-        ordering.ROWS_PER_BUCKET = saved
+        spark.conf.unset(setting)

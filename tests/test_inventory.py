@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from _helpers import unmerged_partitions
 from oracle import assert_matches_sql
 from pyspark.sql import functions as F
 
@@ -69,24 +70,13 @@ def test_exact_quartiles_hand_case(spark):
     assert got["mean"] == 4.25 and (got["q1"], got["median"], got["q3"]) == (1.75, 3.0, 5.5)
 
 
-def test_exact_quantiles_many_buckets(spark):
-    # Force the multi-bucket path: every bucket holds 50 rows.
-    from tidepool.operators import ordering
-
+def test_exact_quantiles_over_many_partitions(spark):
     df = spark.range(1, 1001).select((F.col("id") % 97).cast("double").alias("x"), F.lit("g").alias("g"))
-    small = prof.exact_quantiles(df, "g", "x", [0.1, 0.5, 0.9]).collect()
-    old = ordering.ROWS_PER_BUCKET
-    try:
-        ranked = ordering.ordered_positions(df, [ordering.asc("g"), ordering.asc("x")], "pos",
-                                            rows_per_bucket=50)
-        assert sorted(r["pos"] for r in ranked.collect()) == list(range(1, 1001))
-        values = sorted((r["x"] for r in df.collect()))
-        byp = {r["pos"]: r["x"] for r in ranked.collect()}
-        assert [byp[i + 1] for i in range(1000)] == values
-    finally:
-        ordering.ROWS_PER_BUCKET = old
+    with unmerged_partitions(spark):
+        found = prof.exact_quantiles(df, "g", "x", [0.1, 0.5, 0.9]).collect()
     xs = sorted(r["x"] for r in df.collect())
-    for r in small:
+    assert len(found) == 3
+    for r in found:
         h = r["p"] * (len(xs) - 1)
         lo, hi = xs[math.floor(h)], xs[math.ceil(h)]
         assert r["q"] == pytest.approx(lo + (h - math.floor(h)) * (hi - lo))

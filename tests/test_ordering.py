@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from _helpers import with_small_buckets
+from _helpers import unmerged_partitions
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -28,14 +28,14 @@ def test_bucketed_positions_equal_one_window(spark):
             F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("c"),
         ).collect()
     }
-    with with_small_buckets(200):
+    with unmerged_partitions(spark):
         got = ordered_positions(df, [desc("key"), asc("id")], value_col="amount").collect()
     assert {r["id"]: (r["pos"], r["cum"]) for r in got} == want
 
 
 def test_ties_on_the_whole_key_still_number_every_row(spark):
     df = _rows(spark)
-    with with_small_buckets(150):
+    with unmerged_partitions(spark):
         got = ordered_positions(df, [asc("key")]).select("key", "pos").collect()
     positions = sorted(r["pos"] for r in got)
     assert positions == list(range(1, 3001))
@@ -49,7 +49,7 @@ def test_ties_on_the_whole_key_still_number_every_row(spark):
 
 def test_dense_codes_follow_value_order(spark):
     df = _rows(spark)
-    with with_small_buckets(5):
+    with unmerged_partitions(spark):
         got = {r["label"]: r["code"] for r in dense_codes(df, "label").collect()}
     assert got == {v: i for i, v in enumerate(sorted(got))}
 
@@ -58,6 +58,6 @@ def test_unique_keys_skip_the_tie_break(spark):
     df = _rows(spark)
     w = Window.orderBy(F.asc("id"))
     want = {r["id"]: r["p"] for r in df.select("id", F.row_number().over(w).alias("p")).collect()}
-    with with_small_buckets(300):
+    with unmerged_partitions(spark):
         got = ordered_positions(df, [asc("id")], unique=True).collect()
     assert {r["id"]: r["pos"] for r in got} == want

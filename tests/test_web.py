@@ -6,6 +6,7 @@ import pytest
 from oracle import assert_matches_sql
 from pyspark.sql import functions as F
 
+from tidepool.functions.text import decode_entities
 from tidepool.operators import contacts as ct
 from tidepool.operators import web
 from tidepool.plans import web as P
@@ -118,3 +119,26 @@ def test_a_comment_sign_inside_a_script_hides_nothing_after_it(spark):
     html = "<script>a = '<!--'</script><table>kept</table><!-- <script> --><b>too</b><style>x</style>"
     rows = spark.createDataFrame([(html,)], "html string").select(without_inert_markup(F.col("html"))).collect()
     assert rows[0][0] == "<table>kept</table><b>too</b>"
+
+
+def test_character_references_are_decoded_once(spark):
+    cases = {
+        "caf&eacute; &#8217;n&#x27; &amp;nbsp; a&nbsp;b": "caf\u00e9 \u2019n' &nbsp; a\u00a0b",
+        "&#x1F600;&#55296;&nosuch; AT&T &": "\U0001f600&#55296;&nosuch; AT&T &",
+        "plain": "plain", "": "", None: None,
+    }
+    rows = spark.createDataFrame([(x,) for x in cases], "html string")
+    got = {r[0]: r[1] for r in rows.select("html", decode_entities(F.col("html"))).collect()}
+    assert got == cases
+
+
+def test_stream_follows_part_files_and_replaced_files(spark, data_root, tmp_path):
+    pages = P._pages(spark, str(data_root / "odd"))
+    P.read_table(spark, str(data_root / "odd"), "venues").toPandas().to_parquet(tmp_path / "venues.parquet")
+    folder = tmp_path / "result_pages.parquet"
+    for share in (2, 1):  # first half of the pages, then all of them, at the same place
+        chosen = pages.where(F.col("page_id") % share == 0)
+        chosen.repartition(3).write.mode("overwrite").parquet(str(folder))
+        got = S.result_pages_incremental(spark, str(tmp_path))
+        want = P.parse_games(spark, str(tmp_path)).select(*got.columns)
+        assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,16 +11,10 @@ from pyspark.sql import functions as F
 # other wide spaces.  (?U) makes \s follow the Unicode White_Space property.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-# HTML character references decoded by page text extraction (name, text).
-NAMED_ENTITIES = [
-    ("&nbsp;", "\u00a0"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&#39;", "'"),
-    ("&#160;", "\u00a0"),
-]
+# A character reference: decimal, hexadecimal or by name.
+_REFERENCE = "&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,7});"
+# Code points of the standard names, as "name:number" entries.
+_NAMED = ",".join(f"{name}:{point}" for name, point in [*name2codepoint.items(), ("apos", 39)])
 
 
 def ustrip(col: Column | str) -> Column:
@@ -30,18 +26,27 @@ def lower_strip(col: Column | str) -> Column:
     return ustrip(F.lower(F.col(col) if isinstance(col, str) else col))
 
 
-def blank_to_null(col: Column) -> Column:
-    """Null when the value is empty after stripping."""
-    return F.when(ustrip(col) == "", F.lit(None).cast("string")).otherwise(col)
+def _referenced(reference: Column) -> Column:
+    """The character that a reference stands for; a reference to no
+    character stays as it is written."""
+    point = F.coalesce(
+        F.when(reference.rlike("^#[xX]"), F.conv(F.substring(reference, 3, 6), 16, 10))
+        .when(reference.startswith("#"), F.substring(reference, 2, 7))
+        .otherwise(F.try_element_at(F.str_to_map(F.lit(_NAMED), F.lit(","), F.lit(":")), reference)),
+        F.lit("0"),
+    ).cast("int")
+    is_character = point.between(1, 0x10FFFF) & ~point.between(0xD800, 0xDFFF)
+    character = F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32")
+    return F.when(is_character, character).otherwise(F.concat(F.lit("&"), reference, F.lit(";")))
 
 
 def decode_entities(col: Column) -> Column:
-    """Decode the usual HTML character references; ``&amp;`` goes last so
-    that ``&amp;nbsp;`` stays the literal text ``&nbsp;``."""
-    out = col
-    for entity, text in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(text))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Decode character references once, so that ``&amp;nbsp;`` becomes the
+    literal text ``&nbsp;``."""
+    between = F.split(col, _REFERENCE, -1)
+    characters = F.transform(F.regexp_extract_all(col, F.lit(_REFERENCE), 1), _referenced)
+    pieces = F.zip_with(between, characters, lambda text, char: F.concat(text, F.coalesce(char, F.lit(""))))
+    return F.when(col.contains("&"), F.array_join(pieces, "")).otherwise(col)
 
 
 def strip_tags(col: Column) -> Column:
@@ -50,7 +55,8 @@ def strip_tags(col: Column) -> Column:
 
 def html_text(col: Column) -> Column:
     """Text content of an HTML fragment: tags removed, entities decoded."""
-    return decode_entities(strip_tags(col))
+    # As the one element of an array, the stripped text is computed only once.
+    return F.get(F.transform(F.array(strip_tags(col)), decode_entities), F.lit(0))
 
 
 def without_inert_markup(html: Column) -> Column:

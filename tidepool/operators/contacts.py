@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import lower_strip, ustrip
-from tidepool.operators.joins import broadcast_if_small
 
 MESSAGE_KINDS = ["sms", "mms", "other"]
 # Characters removed from a phone number before validation.
@@ -63,8 +62,8 @@ def resolve_gateways(contacts: DataFrame, gateways: DataFrame) -> DataFrame:
     norm = normalize_phones(contacts).withColumns(
         {"_kind": lower_strip("msgtype"), "_carrier": lower_strip("carrier")}
     )
-    providers = broadcast_if_small(gateways.select("provider_key").distinct().withColumn("_known", F.lit(True)))
-    hosts = broadcast_if_small(gateways)
+    providers = gateways.select("provider_key").distinct().withColumn("_known", F.lit(True))
+    hosts = gateways
     j = norm.join(providers, norm["_carrier"] == providers["provider_key"], "left").drop("provider_key")
     j = j.join(
         hosts, (j["_carrier"] == hosts["provider_key"]) & (j["_kind"] == hosts["kind"]), "left"

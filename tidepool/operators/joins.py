@@ -1,22 +1,8 @@
-"""Join helpers: broadcast only what is proven small, and bounded collects."""
+"""Bounded collects."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-
-# A side is broadcast only when it has at most this many rows.  Lookup
-# tables (venues, gateways, spellings, lemmas) are far below it; a side
-# above it is joined by shuffle instead.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its row count is at most ``limit``, else ``df``
-    unchanged, so the join falls back to a shuffle join."""
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
 
 
 class TooLarge(ValueError):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ustrip
-from tidepool.operators.joins import broadcast_if_small, collect_bounded
+from tidepool.operators.joins import collect_bounded
 from tidepool.operators.ordering import asc, desc, ordered_positions
 
 # Most teams a rate matrix is built for (the grid has this many squared rows).
@@ -73,7 +73,7 @@ def lookup_venues(games: DataFrame, vmap: DataFrame, code_col: str = "loc_abbr")
     """Add ``code``, ``venue_team`` (null when unknown) and ``matched``."""
     coded = games.withColumn("code", ustrip(code_col))
     return (
-        coded.join(broadcast_if_small(vmap), "code", "left")
+        coded.join(vmap, "code", "left")
         .withColumn("matched", F.col("venue_team").isNotNull())
     )
 
@@ -266,7 +266,7 @@ def lookup_venue_by_season(game_log: DataFrame, years: DataFrame) -> DataFrame:
     games = game_log.select(
         "game_id", ustrip("loc_abbr").alias("code"), season_year.alias("season_year")
     )
-    y = broadcast_if_small(years.withColumnRenamed("year", "season_year"))
+    y = years.withColumnRenamed("year", "season_year")
     return games.join(y, ["code", "season_year"], "left").select(
         "game_id", "code", "season_year", "venue_team", "full_name",
         F.col("venue_team").isNotNull().alias("matched"),

@@ -4,35 +4,30 @@ Ranks, running totals and dense codes need one order over all rows.  A
 window without ``partitionBy`` does that in a single task, which does not
 survive a large input.  :func:`ordered_positions` instead
 
-1. samples the sort key and fixes bucket boundaries as literals,
-2. totals each bucket (count and sum; one small aggregate),
-3. turns the totals into per-bucket offsets on the driver (one row per
-   bucket, a bounded list), and
-4. runs the window inside each bucket and adds the bucket's offset.
-
-Rows whose keys tie completely get a tie-break id after the input is
-checkpointed, so even a group of copies holding a third of the rows is
-split across buckets.  Small inputs use one bucket.
+1. range-partitions the rows by the sort key and sorts each partition,
+2. totals each partition (count and sum; one row per partition), and
+3. adds the totals of all earlier partitions to each row's place in its own.
+
+The sorted rows are checkpointed, so both passes see the same order.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.session import cut_lineage
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-SAMPLES_PER_BUCKET = 64
+# ``monotonically_increasing_id`` holds the row's place in its partition in
+# the low 33 bits and the partition above them.
+PLACE_BITS = 33
 
 
 @dataclass(frozen=True)
 class Key:
-    """One sort column; descending order is supported for numbers."""
+    """One sort column."""
 
     name: str
     ascending: bool = True
@@ -46,34 +41,6 @@ def desc(name: str) -> Key:
     return Key(name, False)
 
 
-def _sort_key(df: DataFrame, keys: list[Key], extra: list[str]) -> Column:
-    fields = []
-    for i, k in enumerate(keys):
-        c = F.col(k.name)
-        if not k.ascending:
-            kind = df.schema[k.name].dataType.typeName()
-            if kind not in {"double", "float", "long", "integer", "short", "byte", "decimal"}:
-                raise TypeError(f"descending order needs a numeric column: {k.name}")
-            c = -c
-        fields.append(c.alias(f"k{i}"))
-    fields += [F.col(e).alias(e) for e in extra]
-    return F.struct(*fields)
-
-
-def _bucket_of(key: Column, bounds: list[Column]) -> Column:
-    """Index of the bucket holding ``key``: the number of boundaries <= key,
-    found by a balanced tree of comparisons (log of the bucket count)."""
-
-    def tree(lo: int, hi: int) -> Column:
-        # bucket index in [lo, hi]; boundary j separates bucket j and j + 1
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < bounds[mid], tree(lo, mid)).otherwise(tree(mid + 1, hi))
-
-    return tree(0, len(bounds))
-
-
 def ordered_positions(
     df: DataFrame,
     keys: list[Key],
@@ -81,99 +48,49 @@ def ordered_positions(
     value_col: str | None = None,
     cum_col: str = "cum",
     stop_at: float | None = None,
-    rows_per_bucket: int | None = None,
     unique: bool = False,
 ) -> DataFrame:
     """Add a 1-based global position (and a running total of ``value_col``).
 
     ``stop_at`` lets a caller that only needs rows whose preceding total
-    stays below a bound skip whole buckets past it (only used when all
+    stays below a bound skip whole partitions past it (only used when all
     values are non-negative, so the running total never decreases).
     Running totals of decimal values are exact and independent of
     partitioning.
 
-    ``unique`` declares that no two rows share the whole key.  Such an
-    input is bucketed by its key alone; otherwise it is checkpointed first
-    so that a tie-break id is stable between the counting pass and the
-    window pass, and a group of equal keys can span buckets.
-    """
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    n = df.count()
-    window_value = F.col(value_col) if value_col else None
-    if n <= rows_per_bucket:
-        key = _sort_key(df, keys, [])
-        w = Window.orderBy(key)
-        out = df.withColumn(pos_col, F.row_number().over(w).cast("bigint"))
-        if value_col:
-            run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            out = out.withColumn(cum_col, F.sum(window_value).over(run))
-        return out
-
-    buckets = min(MAX_BUCKETS, -(-n // rows_per_bucket))
-    if unique:
-        base = df.withColumn("_tie", F.lit(0).cast("bigint"))
-    else:
+    ``unique`` declares that no two rows share the whole key.  Other inputs
+    are checkpointed first and get a tie-break id, so that even a group of
+    equal keys with a third of the rows spans several partitions."""
+    order = [F.col(k.name).asc_nulls_first() if k.ascending else F.col(k.name).desc_nulls_first() for k in keys]
+    base = df
+    if not unique:
         base = cut_lineage(df).withColumn("_tie", F.monotonically_increasing_id())
-    key = _sort_key(base, keys, ["_tie"])
-    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / n)
-    sample = (
-        base.select(key.alias("k")).sample(False, fraction, seed=17).orderBy("k").collect()
-    )
-    step = max(1, len(sample) // buckets)
-    bound_rows = [sample[i]["k"] for i in range(step, len(sample), step)][: buckets - 1]
-    key_type = base.select(key.alias("k")).schema["k"].dataType
-    bounds = [F.lit(None).cast(key_type) if r is None else _literal_struct(r, key_type) for r in bound_rows]
-    bucket = _bucket_of(key, bounds) if bounds else F.lit(0)
-    base = base.withColumn("_bucket", bucket)
-
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if value_col:
-        aggs += [F.sum(window_value).alias("s"), F.min(window_value).alias("m")]
-    totals = sorted(base.groupBy("_bucket").agg(*aggs).collect(), key=lambda r: r["_bucket"])
-    offsets_n, offsets_s, keep = {}, {}, set()
-    run_n, run_s = 0, None
-    monotone = value_col is not None and all(r["m"] is None or r["m"] >= 0 for r in totals)
-    for r in totals:
-        b = r["_bucket"]
-        offsets_n[b], offsets_s[b] = run_n, run_s
-        if stop_at is None or not monotone or run_s is None or run_s < stop_at:
-            keep.add(b)
-        run_n += r["n"]
-        if value_col and r["s"] is not None:
-            run_s = r["s"] if run_s is None else run_s + r["s"]
-    nb = max(offsets_n) + 1 if offsets_n else 1
-    n_off = F.array(*[F.lit(offsets_n.get(b, 0)).cast("bigint") for b in range(nb)])
-    out = base.where(F.col("_bucket").isin(sorted(keep))) if stop_at is not None else base
-    w = Window.partitionBy("_bucket").orderBy(key)
-    out = out.withColumn(
-        pos_col, (F.element_at(n_off, F.col("_bucket") + 1) + F.row_number().over(w)).cast("bigint")
+        order.append(F.col("_tie").asc())
+    placed = cut_lineage(
+        base.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    ).withColumn("_part", F.shiftright("_place", PLACE_BITS))
+
+    value = F.col(value_col) if value_col else F.lit(0)
+    totals = placed.groupBy("_part").agg(F.count("*").alias("_n"), F.sum(value).alias("_sum"), F.min(value).alias("_low"))
+    # One row per partition: small enough for one task and for a broadcast.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rows_before"),
+        F.sum("_sum").over(earlier).alias("_sum_before"),
+        F.min("_low").over(Window.partitionBy()).alias("_lowest"),
     )
+    if stop_at is not None and value_col:
+        offsets = offsets.where(F.col("_sum_before").isNull() | (F.col("_sum_before") < stop_at) | (F.col("_lowest") < 0))
+    out = placed.join(F.broadcast(offsets), "_part")
+    place = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    out = out.withColumn(pos_col, (F.col("_rows_before") + place + 1).cast("bigint"))
     if value_col:
-        value_type = base.schema[value_col].dataType
-        s_off = F.array(
-            *[
-                F.lit(_plain(offsets_s.get(b)) if offsets_s.get(b) is not None else 0).cast(
-                    value_type.simpleString() if value_type.typeName() != "decimal" else "decimal(38,10)"
-                )
-                for b in range(nb)
-            ]
-        )
-        run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = out.withColumn(
-            cum_col, F.element_at(s_off, F.col("_bucket") + 1) + F.sum(window_value).over(run)
-        )
-    return out.drop("_bucket", "_tie")
-
-
-def _plain(v):
-    return str(v) if isinstance(v, Decimal) else v
-
-
-def _literal_struct(row, key_type) -> Column:
-    parts = []
-    for field, value in zip(key_type.fields, row):
-        parts.append(F.lit(value).cast(field.dataType).alias(field.name))
-    return F.struct(*parts)
+        run = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        inside = F.sum(value).over(run)
+        out = out.withColumn(cum_col, F.coalesce(F.col("_sum_before") + inside, inside, F.col("_sum_before")))
+    added = [pos_col, cum_col] if value_col else [pos_col]
+    return out.select(*df.columns, *added)
 
 
 def dense_codes(

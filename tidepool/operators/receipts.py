@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import characters, lower_strip, stable_unit, ustrip
-from tidepool.operators.joins import broadcast_if_small, collect_bounded
+from tidepool.operators.joins import collect_bounded
 from tidepool.operators.ordering import asc, ordered_positions
 from tidepool.session import cut_lineage
 
@@ -90,7 +90,7 @@ def frequency_tables(df: DataFrame, text: str = "product_text", top_n: int = 20)
     return (
         counts.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= top_n)
-        .join(broadcast_if_small(totals), "facet")
+        .join(totals, "facet")
         .select("facet", "value", "n", F.round(F.col("n") / F.col("total"), 10).alias("share"), "rank")
     )
 
@@ -113,7 +113,7 @@ def keywords_by_class(df: DataFrame, text: str = "product_text", label: str = "c
         .agg(F.count(F.lit(1)).alias("n"))
     )
     totals = counts.groupBy(label).agg(F.sum("n").alias("_total"))
-    return counts.join(broadcast_if_small(totals), label).select(
+    return counts.join(totals, label).select(
         label, "word", "n", (F.col("n") / F.col("_total")).alias("share")
     )
 
@@ -139,7 +139,7 @@ def oversample(
     rows = df.where(F.col(label).isNotNull())
     counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
     small = counts.where(F.col("_c") < min_size)
-    pool = rows.join(broadcast_if_small(small), label, "left_semi").withColumn(
+    pool = rows.join(small, label, "left_semi").withColumn(
         "_i", F.row_number().over(Window.partitionBy(label).orderBy(*order)) - 1
     )
     draws = small.select(
@@ -167,7 +167,7 @@ def synthesize_text(
     )
     small = stats.where((F.col("_c") < min_size) & (F.col("_len") > 0))
     chars = (
-        rows.join(broadcast_if_small(small.select(label)), label, "left_semi")
+        rows.join(small.select(label), label, "left_semi")
         .select(label, F.explode(characters(F.col(text))).alias("ch"))
         .groupBy(label, "ch")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import lower_strip, ustrip
-from tidepool.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, collect_bounded
+from tidepool.operators.joins import collect_bounded
 from tidepool.operators.ordering import dense_codes
 
 # Salutation that starts every letter, and boilerplate deleted from letters.
@@ -201,11 +201,8 @@ def fit_phrases(sents: DataFrame, min_count: int = 1, threshold: float = 1.0) ->
     )
     n_uni, n_bi = uni.count(), bi.count()
     vocab = n_uni + n_bi
-    # The unigram table's size is known from the count above.
-    small = n_uni <= BROADCAST_ROW_LIMIT
     a = uni.select(F.col("t").alias("first"), F.col("n").alias("n_a"))
     b = uni.select(F.col("t").alias("second"), F.col("n").alias("n_b"))
-    a, b = (F.broadcast(a), F.broadcast(b)) if small else (a, b)
     scored = bi.where(F.col("n_ab") >= min_count).join(a, "first").join(b, "second")
     score = (F.col("n_ab") - F.lit(min_count)).cast("double") * F.lit(float(vocab)) / (F.col("n_a") * F.col("n_b"))
     return scored.select("first", "second", "n_ab", score.alias("score")).where(F.col("score") > threshold)
@@ -221,7 +218,7 @@ def apply_phrases(sents: DataFrame, phrases: DataFrame) -> DataFrame:
     exploded = exploded.withColumn(
         "nxt", F.when(F.col("i") + 1 < F.size("tokens"), F.element_at(F.col("tokens"), F.col("i") + 2))
     ).drop("tokens")
-    hits = broadcast_if_small(phrases.select(F.col("first").alias("tok"), F.col("second").alias("nxt"), F.lit(True).alias("hit")))
+    hits = phrases.select(F.col("first").alias("tok"), F.col("second").alias("nxt"), F.lit(True).alias("hit"))
     flagged = exploded.join(hits, ["tok", "nxt"], "left")
     grouped = flagged.groupBy(*SENT_KEY).agg(
         F.sort_array(F.collect_list(F.struct("i", "tok", "nxt", F.coalesce("hit", F.lit(False)).alias("hit")))).alias("cells")
@@ -276,7 +273,7 @@ def bag_of_words(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     counts = docs.select(*DOC_KEY, F.explode("tokens").alias("term")).groupBy(*DOC_KEY, "term").agg(
         F.count(F.lit(1)).alias("n")
     )
-    return counts.join(broadcast_if_small(vocab.select("term", "term_id")), "term").select(*DOC_KEY, "term_id", "n")
+    return counts.join(vocab.select("term", "term_id"), "term").select(*DOC_KEY, "term_id", "n")
 
 
 def top_terms(docs: DataFrame, k: int = 10) -> DataFrame:

@@ -60,25 +60,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-# Spreading is for small inputs: at most this many partitions are made,
-# and inputs that already have this many splits are left alone.
-MAX_SPREAD = 64
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input over more partitions before CPU-heavy
-    row-wise work.
-
-    The target is the session's parallelism, capped at ``MAX_SPREAD``.  An
-    input with at least that many splits is returned as it is, so a large
-    table on a large cluster is never rewritten.  A small one (e.g. one
-    file with one row group) is repartitioned and checkpointed: without
-    the checkpoint the optimizer would push filters on the heavy
-    expressions below the repartition, back into the single scan task."""
-    sc = df.sparkSession.sparkContext
-    target = min(min_partitions or sc.defaultParallelism, MAX_SPREAD)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return cut_lineage(df.repartition(target))

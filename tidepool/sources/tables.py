@@ -95,6 +95,7 @@ def read_table(
         for f in declared.fields
         if f.name not in found or not _same_type(found[f.name], f.dataType)
     ]
+    problems += [f"{name}: not expected" for name in found if name not in declared.names]
     if problems:
         raise SchemaMismatch(f"{path} does not match its schema: {problems}")
     df = spark.read.parquet(path)

@@ -1,18 +1,17 @@
 """Incremental scrape of result pages with Structured Streaming.
 
-Pages arrive as Parquet files in a folder.  Each micro-batch parses its
-pages (the same code as the batch job) and writes the games under
-``<table>/batch=<id>``, replacing that folder if the batch is replayed
-after a failure.  The stream's checkpoint records which files were
-consumed, so a restarted job resumes after the last committed batch:
-nothing is lost and a replayed batch overwrites its own output instead of
-adding to it.
-
-The games table is keyed by ``(page_id, row_no)``.  Readers take, per
-key, the row of the latest batch, which makes a page that arrives again
-(or late, with an old ``fetched_at``) an upsert.  No watermark is used:
-arrival order, not fetch time, decides what is processed, so late pages
-are never dropped.
+Pages arrive as Parquet files.  Each micro-batch takes all files that are
+new, parses their pages with the code of the batch job, and upserts the
+games into the games table by ``(page_id, row_no)``.  The stream's checkpoint
+records which files were consumed, so a restarted job resumes after the last
+committed batch.
+
+The table has two versions, written in turn: a batch reads the version
+before it and replaces the other.  A batch that is replayed after a failure
+therefore starts from the same rows again and adds nothing twice.
+
+No watermark is used: arrival order, not fetch time, decides what is
+processed, so late pages are never dropped.
 """
 
 from __future__ import annotations
@@ -25,31 +24,28 @@ from pyspark.sql import functions as F
 from tidepool.operators import web
 from tidepool.operators.matches import venue_map
 from tidepool.session import output_dir
-from tidepool.sources.tables import SCHEMAS, read_table
-
-
-def games_stream(
-    spark: SparkSession,
-    source_dir: str,
-    venues: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    file_glob: str = "*.parquet",
-    files_per_batch: int = 1,
-):
-    """Start the stream over page files in ``source_dir``; process what is
-    there now and stop (``availableNow``).  Returns the streaming query."""
-    pages = (
-        spark.readStream.schema(SCHEMAS["result_pages"])
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+from tidepool.sources.tables import SCHEMAS, read_table, table_path
+
+
+def games_stream(spark: SparkSession, source: str, venues: DataFrame, table_dir: str, checkpoint_dir: str):
+    """Start the stream over the page files of ``source`` (a folder or a
+    pattern); process what is there now and stop (``availableNow``).
+    Returns the streaming query."""
+    pages = spark.readStream.schema(SCHEMAS["result_pages"]).parquet(source)
     vmap = venue_map(venues)
+    key = ["page_id", "row_no"]
+
+    def version(batch_id: int) -> str:
+        return f"{table_dir.rstrip('/')}/version={batch_id % 2}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        games = web.parse_games(batch, vmap)
-        games.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
+        # Of a page that arrives twice in one batch, the later fetch counts.
+        latest = batch.groupBy("page_id").agg(F.max_by("html", F.struct("fetched_at", "html")).alias("html"))
+        games = web.parse_games(latest, vmap)
+        if batch_id > 0:
+            before = batch.sparkSession.read.parquet(version(batch_id - 1)).select(*web.GAME_COLUMNS)
+            games = before.join(games.select(*key), key, "left_anti").unionByName(games)
+        games.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(version(batch_id))
 
     return (
         pages.writeStream.foreachBatch(write_batch)
@@ -60,22 +56,17 @@ def games_stream(
 
 
 def read_games(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current games table: the latest batch's row for each key."""
-    raw = spark.read.parquet(table_dir)
-    payload = [c for c in web.GAME_COLUMNS if c not in ("page_id", "row_no")]
-    latest = raw.groupBy("page_id", "row_no").agg(
-        F.max_by(F.struct(*payload), F.col("batch")).alias("g")
-    )
-    return latest.select("page_id", "row_no", *[F.col(f"g.{c}").alias(c) for c in payload])
+    """The current games table: the version of the latest batch."""
+    versions = spark.read.parquet(table_dir)
+    latest = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == F.lit(latest)).select(*web.GAME_COLUMNS)
 
 
-def run_incremental(
-    spark: SparkSession, source_dir: str, venues: DataFrame, state_dir: str, file_glob: str = "*.parquet"
-) -> DataFrame:
-    """Consume every page file now in ``source_dir`` (resuming from the
+def run_incremental(spark: SparkSession, source: str, venues: DataFrame, state_dir: str) -> DataFrame:
+    """Consume every new page file of ``source`` (resuming from the
     checkpoint in ``state_dir``) and return the current games table."""
     table_dir = f"{state_dir.rstrip('/')}/games"
-    query = games_stream(spark, source_dir, venues, table_dir, f"{state_dir.rstrip('/')}/checkpoint", file_glob)
+    query = games_stream(spark, source, venues, table_dir, f"{state_dir.rstrip('/')}/checkpoint")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -83,12 +74,17 @@ def run_incremental(
 
 
 def result_pages_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming version of the scrape over the stored result pages.
-
-    State (checkpoint and games) lives below the job's output folder, in
-    a sub-folder named after the source, so reruns on the same source
-    resume instead of starting over."""
-    tag = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Streaming version of the scrape over the stored result pages, held in
+    one file or a folder of part files.
+
+    State (checkpoint and games) lives below the job's output folder, named
+    after the path and the names, sizes and times of its files: a rerun on the
+    same files resumes, and a file replaced in place is read anew."""
+    path = table_path(tables_dir, "result_pages")
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    held = files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    tag = hashlib.md5(f"{path}:{held}".encode()).hexdigest()[:12]
     state = output_dir(spark, f"result_pages_incremental/{tag}")
     venues = read_table(spark, tables_dir, "venues", with_order=True)
-    return run_incremental(spark, tables_dir, venues, state, file_glob="result_pages.parquet")
+    # A stream takes folders and patterns; this pattern fits only the path itself.
+    return run_incremental(spark, f"{path[:-1]}[{path[-1]}]", venues, state)
