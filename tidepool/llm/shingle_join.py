@@ -114,7 +114,8 @@ def described(documents: DataFrame) -> DataFrame:
             kept = (place < (sizes - (3 * sizes + 3) // 4 + 1)[doc]) & new[doc]
             stops = np.concatenate([[0], np.cumsum(np.bincount(doc[kept], minlength=len(ends)))]).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(stops), pa.array(codes[order][kept].view(np.int64)))
-            packed = pa.array([x.tobytes() for x in points], pa.binary())
+            widths = np.where(points.max(axis=1, initial=0) < 256, np.uint8, np.int32)
+            packed = pa.array([x.astype(width).tobytes() for x, width in zip(points, widths, strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(ids), pa.array(sizes.astype(np.int64)), packed, keys], ["doc_id", "set", "n", "counts", "keys"]
             )
@@ -150,8 +151,10 @@ def full_sets(documents: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def corners(packed: list[bytes]) -> np.ndarray:
-    """Count vectors from their stored form."""
-    return np.frombuffer(b"".join(packed), np.int32).reshape(-1, GROUPS)
+    """Count vectors from their stored form: a byte for each count where all
+    of a vector's counts fit, else four."""
+    counts = [np.frombuffer(x, np.uint8 if len(x) == GROUPS else np.int32) for x in packed]
+    return np.array(counts, np.int32).reshape(-1, GROUPS)
 
 
 def likely(pairs: DataFrame, points: DataFrame) -> DataFrame:
