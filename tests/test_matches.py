@@ -8,6 +8,7 @@ from tidepool.plans import matches as P
 
 CASES = {
     "load_game_log": (P.load_game_log, P.LOAD_GAME_LOG_SQL),
+    "distinct_games": (P.distinct_games, P.DISTINCT_GAMES_SQL),
     "venue_lookup": (P.venue_lookup, P.VENUE_LOOKUP_SQL),
     "season_margins": (P.season_margins, P.SEASON_MARGINS_SQL),
     "home_advantage_by_season": (P.home_advantage_by_season, P.HOME_ADVANTAGE_BY_SEASON_SQL),
@@ -80,3 +81,11 @@ def test_venue_years_prefers_latest_start(spark):
     got = {r["game_id"]: (r["venue_team"], r["matched"]) for r in
            m.lookup_venue_by_season(games, m.venue_years(venues)).collect()}
     assert got == {1: ("Old", True), 2: ("New", True), 3: (None, False), 4: (None, False)}
+
+
+def test_records_with_both_scores_decide_a_game(spark):
+    games = spark.createDataFrame(
+        [(5, 100, None, None), (7, 100, 98, "home"), (9, 100, 98, "home")], "game_id long, home_score long, away_score long, winner string"
+    ).selectExpr("*", "date'2001-02-03' as game_date", "'A' as home_team", "'B' as away_team")
+    row = m.distinct_games(games).collect()[0]
+    assert (row.game_id, row.home_score, row.away_score, row.winner, row.n_records, row.conflict) == (7, 100, 98, "home", 3, False)

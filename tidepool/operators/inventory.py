@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import lower_strip, ustrip
+from tidepool.operators.joins import collect_bounded
 
 # Grade levels that are dropped from the inventory (column: levels).
 EXCLUDED_LEVELS = {
@@ -173,15 +174,51 @@ def feature_table(clean: DataFrame) -> DataFrame:
     return rows.select("id", F.inline(F.array(*entries)))
 
 
+def category_levels(df: DataFrame, columns: list[str], limit: int) -> dict[str, list[str]]:
+    """Distinct non-null values of each string column in order, from one pass;
+    fails if there are more than ``limit`` in all."""
+    tagged = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("level")) for c in columns])
+    found = df.select(F.inline(tagged)).where("level is not null").distinct()
+    levels: dict[str, list[str]] = {c: [] for c in columns}
+    for row in sorted(collect_bounded(found, limit, "category levels")):
+        levels[row.name].append(row.level)
+    return levels
+
+
+def one_hot_columns(
+    df: DataFrame, levels: dict[str, list], null_indicator: dict[str, bool]
+) -> list[tuple[str, str, str, object]]:
+    """Columns of the one-hot encoded ``df`` in order: name, source column,
+    kind ('kept', 'level' or 'missing') and level."""
+    found = [(c, c, "kept", None) for c in df.columns if c not in levels]
+    for col, values in levels.items():
+        found += [(f"{col}_{v}", col, "level", v) for v in values]
+        if null_indicator.get(col, True):
+            found.append((f"{col}_nan", col, "missing", None))
+    return found
+
+
 def one_hot(df: DataFrame, levels: dict[str, list], null_indicator: dict[str, bool]) -> DataFrame:
     """Replace each column of ``levels`` by one 0/1 column per level
     (``col_level``) plus ``col_nan`` where ``null_indicator[col]``."""
-    out = df
-    for col, values in levels.items():
-        c = F.col(col)
-        for v in values:
-            out = out.withColumn(f"{col}_{v}", c.eqNullSafe(F.lit(v)).cast("int"))
-        if null_indicator.get(col, True):
-            out = out.withColumn(f"{col}_nan", c.isNull().cast("int"))
-        out = out.drop(col)
-    return out
+    return df.select(*[
+        F.col(source) if kind == "kept" else F.col(source).eqNullSafe(F.lit(level)).cast("int").alias(name)
+        for name, source, kind, level in one_hot_columns(df, levels, null_indicator)
+    ])
+
+
+def one_hot_summary(df: DataFrame, levels: dict[str, list], null_indicator: dict[str, bool]) -> DataFrame:
+    """One row per column of the encoded table with ``n``: the rows where the
+    indicator is 1, or where a kept column is not null."""
+    columns = one_hot_columns(df, levels, null_indicator)
+    # Levels may differ in case only, so columns are told apart by place.
+    encoded = one_hot(df, levels, null_indicator).toDF(*[f"c{i}" for i in range(len(columns))])
+    rows = [
+        F.struct(
+            F.lit(name).alias("name"), F.lit(source).alias("source"), F.lit(kind).alias("kind"),
+            F.lit("" if level is None else str(level)).alias("level"),
+            (F.count(f"c{i}") if kind == "kept" else F.count_if(F.col(f"c{i}") == 1)).alias("n"),
+        )
+        for i, (name, source, kind, level) in enumerate(columns)
+    ]
+    return encoded.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -55,6 +55,28 @@ def load_games(game_log: DataFrame) -> DataFrame:
     )
 
 
+def distinct_games(games: DataFrame) -> DataFrame:
+    """One row per date and pair of teams, for games stored more than once.
+
+    The record with the lowest id counts, one with both scores before others.
+    ``conflict`` tells that records with both scores disagree."""
+    scored = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    scores = F.when(scored, F.struct("home_score", "away_score"))
+    best = F.min(F.struct((~scored).alias("unscored"), "game_id", "home_score", "away_score", "winner"))
+    return (
+        games.groupBy("game_date", "home_team", "away_team")
+        .agg(
+            best.alias("best"),
+            F.count(F.lit(1)).alias("n_records"),
+            F.coalesce(F.min(scores) != F.max(scores), F.lit(False)).alias("conflict"),
+        )
+        .select(
+            "best.game_id", "game_date", "home_team", "away_team",
+            "best.home_score", "best.away_score", "best.winner", "n_records", "conflict",
+        )
+    )
+
+
 def venue_map(venues: DataFrame) -> DataFrame:
     """Venue code -> short team name; the last row of a code in file order
     wins.  ``venues`` must carry ``_file`` and ``_row``."""

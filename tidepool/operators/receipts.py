@@ -12,6 +12,7 @@ only the n rules and a few counts reach the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,31 +57,41 @@ def strip_noise(text: Column, patterns: list[str]) -> Column:
     return F.aggregate(passes, text, step)
 
 
+def words_of(text: Column) -> Column:
+    """Words split on single spaces, empty strings left out."""
+    return F.filter(F.split(text, " ", -1), lambda w: w != "")
+
+
+FACETS = ["piece", "word", "char", "retailer", "category"]
+
+
+def facet_values(facet: str, text: str = "product_text") -> Column:
+    """Array of a row's values of one facet: five-character pieces of the text
+    without spaces, its words or characters, the retailer, or the category."""
+    t = F.col(text)
+    values = {
+        "piece": F.regexp_extract_all(F.replace(t, F.lit(" "), F.lit("")), F.lit("(?s).{1,5}"), 0),
+        "word": words_of(t),
+        "char": characters(t),
+        "retailer": F.array("retailer"),
+        "category": F.array("category"),
+    }
+    if facet not in values:
+        raise ValueError(f"unknown facet {facet!r}, not one of {FACETS}")
+    return F.coalesce(values[facet], F.array().cast("array<string>"))
+
+
 def frequency_tables(df: DataFrame, text: str = "product_text", top_n: int = 20) -> DataFrame:
     """Counts and shares of pieces, words, characters, retailers and
     categories; top ``top_n`` per facet (ties by value), ranked from 1.
 
     Shares are taken over all occurrences, before the cut."""
-    t = F.col(text)
-    pieces = F.regexp_extract_all(F.replace(t, F.lit(" "), F.lit("")), F.lit("(?s).{1,5}"), 0)
-    words = F.filter(F.split(t, " ", -1), lambda w: w != "")
-    empty = F.array().cast(tagged_type())
-
-    def tag(values, facet: str):
-        out = F.transform(values, lambda v: F.struct(F.lit(facet).alias("facet"), v.alias("value")))
-        return F.coalesce(out, empty)
-
-    tagged = F.concat(
-        tag(pieces, "piece"),
-        tag(words, "word"),
-        tag(characters(t), "char"),
-        F.array(
-            F.struct(F.lit("retailer").alias("facet"), F.col("retailer").alias("value")),
-            F.struct(F.lit("category").alias("facet"), F.col("category").alias("value")),
-        ),
-    )
+
+    def tag(facet: str) -> Column:
+        return F.transform(facet_values(facet, text), lambda v: F.struct(F.lit(facet).alias("facet"), v.alias("value")))
+
     counts = (
-        df.select(F.inline(tagged))
+        df.select(F.inline(F.concat(*map(tag, FACETS))))
         .where(F.col("value").isNotNull())
         .groupBy("facet", "value")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -95,13 +106,23 @@ def frequency_tables(df: DataFrame, text: str = "product_text", top_n: int = 20)
     )
 
 
-def tagged_type() -> str:
-    return "array<struct<facet:string,value:string>>"
-
-
-def words_of(text: Column) -> Column:
-    """Words split on single spaces, empty strings left out."""
-    return F.filter(F.split(text, " ", -1), lambda w: w != "")
+def facet_by_month(df: DataFrame, facet: str = "word", text: str = "product_text", at: str = "scanned_at") -> DataFrame:
+    """Count and share of every value of one facet in each month, and whether
+    the value occurs in no earlier month."""
+    counts = (
+        df.select(F.trunc(F.col(at).cast("date"), "month").alias("month"), F.explode(facet_values(facet, text)).alias("value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("month", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = counts.groupBy("month").agg(F.sum("n").alias("total"))
+    # A value has one row for each month here, however frequent it is.
+    first = F.min("month").over(Window.partitionBy("value"))
+    return (
+        counts.withColumn("is_new", F.col("month") == first)
+        .join(totals, "month")
+        .select("month", "value", "n", (F.col("n") / F.col("total")).alias("share"), "is_new")
+    )
 
 
 def keywords_by_class(df: DataFrame, text: str = "product_text", label: str = "category") -> DataFrame:
@@ -126,6 +147,32 @@ def split_parts(df: DataFrame, key: str, seed: int, fraction: float) -> DataFram
     )
 
 
+# Copies of one row that a single task numbers.
+COPY_BLOCK = 1 << 16
+
+
+def exact_split(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Add ``part``: exactly ``floor(fraction * rows)`` rows are 'train', the
+    others 'test'.
+
+    The draw depends on the seed and the rows' values, not on their order.
+    Copies of a row are counted first and then drawn one by one, so a row with
+    very many copies spreads over tasks and over both parts."""
+    columns = df.columns
+    block = F.col("_block")
+    rows = (
+        df.groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / COPY_BLOCK))))
+        .repartition(*columns, "_block")
+        .withColumn("_copy", F.explode(F.sequence(block * COPY_BLOCK, F.least("_copies", (block + 1) * COPY_BLOCK) - 1)))
+        .withColumn("_draw", F.xxhash64(F.lit(seed), *columns, "_copy"))
+    )
+    drawn = ordered_positions(rows, [asc(c) for c in ["_draw", *columns, "_copy"]], pos_col="_place", unique=True)
+    n_train = int(Decimal(str(fraction)) * drawn.count())
+    return drawn.select(*columns, F.when(F.col("_place") <= n_train, "train").otherwise("test").alias("part"))
+
+
 def oversample(
     df: DataFrame, label: str = "category", min_size: int = 1000, seed: int = 7,
     order: list[str] | None = None,
@@ -219,6 +266,24 @@ def top_chunks(df: DataFrame, text: str, label: str, target: str, size: int, n:
     return df.sparkSession.createDataFrame(out, "chunk string, n bigint, rank int")
 
 
+def class_chunks(df: DataFrame, text: str, label: str, size: int, k: int) -> DataFrame:
+    """The ``k`` most and ``k`` least frequent chunks of every class, each side
+    ranked from 1 (ties by chunk)."""
+    counts = (
+        df.where(F.col(label).isNotNull())
+        .select(label, F.explode(chunks_of(F.col(text), size)).alias("chunk"))
+        .groupBy(label, "chunk")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+    def ranked(side: str, order: Column) -> DataFrame:
+        w = Window.partitionBy(label).orderBy(order, F.asc("chunk"))
+        rows = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+        return rows.select(label, F.lit(side).alias("side"), "rank", "chunk", "n")
+
+    return ranked("most", F.desc("n")).unionByName(ranked("least", F.asc("n")))
+
+
 ALL_DIGITS = "^[0-9]+$"
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tidepool.functions.text import stable_unit
 from tidepool.operators import inventory as inv
 from tidepool.operators import profiling as prof
-from tidepool.operators.joins import collect_bounded
 from tidepool.session import output_dir
 from tidepool.sources.tables import read_table
 
@@ -360,18 +359,24 @@ VENDOR_LEVELS = [1, 2, 3, 4]
 MAX_LEVELS = 10_000
 
 
+def _levels(clean: DataFrame) -> tuple[dict[str, list], dict[str, bool]]:
+    """Levels of the replaced columns, and which get a missing-value indicator."""
+    levels = inv.category_levels(clean, ONE_HOT_COLUMNS, MAX_LEVELS) | {"vendor": VENDOR_LEVELS}
+    return levels, {c: c != "vendor" for c in levels}
+
+
 def stone_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned stones with one indicator column per level of each category
     column plus a missing-value indicator; vendor has fixed levels 1-4."""
     clean = _clean(spark, tables_dir)
-    levels: dict[str, list] = {}
-    for c in ONE_HOT_COLUMNS:
-        rows = collect_bounded(
-            clean.select(c).where(F.col(c).isNotNull()).distinct().orderBy(c), MAX_LEVELS, f"levels of {c}"
-        )
-        levels[c] = [r[0] for r in rows]
-    levels["vendor"] = VENDOR_LEVELS
-    return inv.one_hot(clean, levels, {c: c != "vendor" for c in levels})
+    return inv.one_hot(clean, *_levels(clean))
+
+
+def stone_one_hot_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the one-hot encoded inventory: where each comes from and how
+    many stones it marks."""
+    clean = _clean(spark, tables_dir)
+    return inv.one_hot_summary(clean, *_levels(clean))
 
 
 def split_part(key: F.Column, seed: int, fraction: float) -> F.Column:

@@ -45,6 +45,33 @@ games AS (
 LOAD_GAME_LOG_SQL = "WITH " + GAMES_CTE + " SELECT * FROM games"
 
 
+def distinct_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games stored under several ids merged into one row each.  Writes the
+    games, and those whose records disagree as ``conflicting_games``; returns
+    the written games."""
+    path = output_dir(spark, "distinct_games")
+    m.distinct_games(_games(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    games = spark.read.parquet(path)
+    games.where("conflict").write.mode("overwrite").parquet(output_dir(spark, "conflicting_games"))
+    return games
+
+
+DISTINCT_GAMES_SQL = "WITH " + GAMES_CTE + r"""
+, ranked AS (
+  SELECT *, home_score IS NOT NULL AND away_score IS NOT NULL AS scored FROM games),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY game_date, home_team, away_team ORDER BY scored DESC, game_id) AS place,
+         count(*) OVER (PARTITION BY game_date, home_team, away_team) AS n_records
+  FROM ranked),
+versions AS (
+  SELECT game_date, home_team, away_team, count(DISTINCT (home_score, away_score)) AS n
+  FROM ranked WHERE scored GROUP BY ALL)
+SELECT g.game_id, g.game_date, g.home_team, g.away_team, g.home_score, g.away_score, g.winner, g.n_records,
+       coalesce(v.n > 1, false) AS conflict
+FROM numbered g LEFT JOIN versions v USING (game_date, home_team, away_team) WHERE g.place = 1
+"""
+
+
 def venue_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each game's venue code resolved to the venue's short team name."""
     games = read_table(spark, tables_dir, "game_log")

@@ -315,8 +315,10 @@ def encode_categories(spark: SparkSession, tables_dir: str, errors: str = "updat
 
 
 def receipt_category_encode(spark: SparkSession, tables_dir: str, errors: str = "update") -> DataFrame:
-    """Category codes of every labelled line; unseen values get new codes."""
-    encoded, _mapping = encode_categories(spark, tables_dir, errors)
+    """Category codes of every labelled line; unseen values get new codes.
+    The mapping with these is saved as ``receipt_category_extended``."""
+    encoded, mapping = encode_categories(spark, tables_dir, errors)
+    stores.save_mapping(mapping, output_dir(spark, "encoders"), "receipt_category_extended")
     return encoded.select("id", "category", "code")
 
 

@@ -9,13 +9,15 @@ short rows get nulls in their missing fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.text import lower_strip, ustrip
 
 NULL_TEXT = "\\N"
+# A comma and the field after it: quoted, with doubled quotes inside, or plain.
+FIELD = ',("[^"]*+(?:""[^"]*+)*+"|[^",][^,]*|)'
 
 
 def read_csv_table(
@@ -64,6 +66,19 @@ def read_records(
     return df.select(*[clean(n).alias(n) for n in names])
 
 
+def split_record(line: Column, most: int) -> Column:
+    """Fields of a comma-separated line as an array.  A field that starts with
+    a double quote ends at the next single one; two inside mean one.  Null if
+    the line has over ``most`` fields, or a quoted field that does not close or
+    has text behind its closing quote."""
+    line = F.concat(F.lit(","), line)
+    fields = F.transform(
+        F.regexp_extract_all(line, F.lit(FIELD), 1),
+        lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f),
+    )
+    return F.when(line.rlike(rf"\A(?:{FIELD}){{1,{most}}}\z"), fields)
+
+
 def write_table(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV with a header row, replacing earlier output.
     Nulls are written as ``\\N`` so that they differ from empty strings."""

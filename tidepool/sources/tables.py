@@ -46,6 +46,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", _L), ("product_text", _S), ("retailer", _S), ("category", _S),
         ("scanned_at", _TS),
     ),
+    "receipt_exports": _schema(
+        ("line_id", _L), ("file_name", _S), ("line_no", _I), ("line", _S),
+    ),
     "retailer_spellings": _schema(("rank", _I), ("spelling", _S)),
     "letter_files": _schema(("file_id", _L), ("file_name", _S), ("text", _S)),
     "stopword_list": _schema(("line_no", _I), ("word", _S)),
