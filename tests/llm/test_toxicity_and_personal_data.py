@@ -89,6 +89,12 @@ def test_toxic_texts_score_higher_on_held_out_rows(spark, tmp_path):
     assert all(r.predicted == int(r.doc_id % 5 == 0 and r.doc_id < 900) for r in held)
 
 
+def test_capitals_count_in_texts_of_any_length():
+    for times in (1, 200, 2000):
+        text = "GO Away Élan ÉTÉ \U0001f600 " * times
+        assert toxicity.features(text, {})[6] == sum(map(str.isupper, text)) / len(text) > 0
+
+
 def test_labels_of_one_class_give_their_share(spark):
     texts = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")

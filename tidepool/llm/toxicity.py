@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -37,6 +39,12 @@ PLAIN = str.maketrans("013457@$!|", "oieastasil", "*._-")
 # Second-person pronouns of the four languages most often seen.
 YOU = frozenset("you your yours yourself du dich dir dein deine ihr tu te toi ton ta tes vous votre tú ti tus usted vosotros".split())
 NEAR = 4
+_CAPITAL = np.array([chr(i).isupper() for i in range(sys.maxunicode + 1)])
+
+
+def capitals(text: str) -> int:
+    """Number of capital letters in ``text``."""
+    return int(np.count_nonzero(_CAPITAL[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]))
 
 
 def features(text: str, lexicon: dict[str, float]) -> list[float]:
@@ -56,7 +64,7 @@ def features(text: str, lexicon: dict[str, float]) -> list[float]:
         sum(weights) / total,
         max(weights, default=0.0),
         addressed / total,
-        sum(map(str.isupper, text)) / chars if len(hits) or len(text) < 4000 else 0.0,
+        capitals(text) / chars,
         (text.count("!") + text.count("?")) / chars,
         len(disguised) / total,
         float(hidden),
