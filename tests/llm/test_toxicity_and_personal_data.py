@@ -67,6 +67,22 @@ def test_context_reveals_numbers_that_no_pattern_fits(spark):
     assert texts[3] == "Please call tel: <phone> or write to order 2000003"
 
 
+def test_context_reveals_numbers_with_spaces(spark):
+    # Numbers made up for the test.
+    rows = [(i, f"Please call tel: +1 (555) 010-{1000 + i} or write to order {2000000 + i}") for i in range(40)]
+    rows += [
+        (50, "tel: (743) 555-3824, today"),
+        (51, "tel: 743 555 3824"),
+        (52, "tel: 743 555 3824 3rd floor"),
+        (53, "tel: 5550107777 190.137.223.204"),
+        (54, "order (743) 555-3824 or 12 34"),
+        (55, "tel: 12 34 5678abc"),
+    ]
+    texts = {r.doc_id: r.text for r in personal_data.mask(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts[50] == "tel: <phone>, today" and texts[51] == "tel: <phone>" and texts[52] == "tel: <phone> 3rd floor"
+    assert texts[53] == "tel: <phone> <ip>" and texts[54] == rows[44][1] and texts[55] == rows[45][1]
+
+
 # Words made up for the test; "grumbold" and "snarf" stand for insults.
 CLEAN = "the market opens early and people walk along the quiet river to buy bread".split()
 

@@ -33,6 +33,10 @@ HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 # Other words that look like identifiers: six digits or more, or an at sign.
 # They are candidates for the kinds that the words before them suggest.
 CANDIDATE = r"(?<!\S)(?=\S*@|(?:[^\s0-9]*+[0-9]){6})\S++"
+# So are groups of digits with single spaces between them, such as
+# "(743) 555-3824", if they have as many digits together.
+GROUP = r"\(?[0-9]++(?:[().-]{1,2}[0-9]++)*+(?![\p{L}\p{N}_@])"
+GROUPS = rf"(?<!\S)(?=(?:[().\x20-]{{0,3}}[0-9]){{6}}){GROUP}(?:\)?\x20{GROUP})++"
 SPAN = "array<struct<kind: string, start: int, stop: int, value: string, before: string>>"
 # A word introduces a kind if it does so for this share of the different
 # identifiers after it, and for this many.
@@ -137,8 +141,11 @@ def find(documents: DataFrame, *keep: str) -> DataFrame:
     kept = [c for c in keep if c not in ("base", "all_spans")]
     found = stage(
         documents.select(*kept, F.monotonically_increasing_id().alias("_row"), base_spans(text).alias("_base"),
-                         spans(text, "", CANDIDATE).alias("_other"))
-        .withColumn("_other", F.filter("_other", lambda x: _apart(x, F.col("_base")))),
+                         spans(text, "", CANDIDATE).alias("_other"), spans(text, "", GROUPS).alias("_groups"))
+        .withColumn("_groups", F.filter("_groups", lambda x: (F.length(_digits(x["value"])) >= 6) & _apart(x, F.col("_base"))))
+        .withColumn("_other", F.filter("_other", lambda x: _apart(x, F.concat("_base", "_groups"))))
+        .withColumn("_other", F.concat("_groups", "_other"))
+        .drop("_groups"),
         "personal-data",
     )
     seeds = found.select(F.explode("_base").alias("x")).select("x.before", "x.value", "x.kind")
