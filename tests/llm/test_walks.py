@@ -27,6 +27,15 @@ def test_likeness_follows_the_shared_part():
     assert near[1] < 0.25 < 0.45 < near[2] < 0.7 < near[3]
 
 
+def test_a_line_added_at_the_start_keeps_a_long_text_alike():
+    for seed in range(6):
+        text = prose(seed, 12_000)
+        line = prose(seed + 50, 12) + "\n"
+        one, longer, other = fingerprints.fingerprints([text, line + text, prose(seed + 90, 12_000)])
+        assert fingerprints.likeness(one, longer) > 0.7 > 0.25 > fingerprints.likeness(one, other)
+        assert fingerprints.fingerprints(["", line, line + text])[2] == longer
+
+
 def test_long_texts_sample_their_whole_length():
     text = prose(3, 30_000)
     steps = fingerprints.sampled_steps(len(text))

@@ -1,8 +1,9 @@
 """Document fingerprints that reflect edit distance.
 
-A text is cut into blocks of ``BLOCK`` characters, a shared random walk (see
-``walks``) embeds each block, and the fingerprint keeps the notes of
-``SAMPLES`` steps.  The steps are those with the smallest shared random
+A shared random walk (see ``walks``) embeds every ``BLOCK`` characters of a
+text.  It starts at a place near by that the text itself picks, so after an
+insertion or deletion most later walks still start at the same characters.
+The fingerprint keeps the notes of ``SAMPLES`` steps.  The steps are those with the smallest shared random
 priority within the text's length, so texts of different lengths sample the
 same steps wherever both have them.  The share of equal samples estimates how
 much of the longer text is alike.
@@ -24,6 +25,9 @@ from tidepool.llm.common import input_splits, mixed, read_documents, slices, sta
 from tidepool.llm.walks import symbols, walk
 
 BLOCK = 2048
+# A walk starts at most this far from its block's first character, so that the
+# ranges of neighbouring blocks meet.
+REACH = BLOCK // 2
 SAMPLES = 256
 # Bands for the candidate search: each hashes BAND_SAMPLES of the samples.
 BANDS, BAND_SAMPLES = 24, 8
@@ -56,6 +60,30 @@ def sampled_steps(n_chars: int) -> np.ndarray:
     return np.sort(low[np.argpartition(_priority(low), SAMPLES - 1)[:SAMPLES]])
 
 
+def _block_starts(
+    flat: np.ndarray, first: np.ndarray, text_of: np.ndarray, number: np.ndarray, latest: np.ndarray
+) -> np.ndarray:
+    """Where the walk of each block starts: the place within ``REACH``, and not
+    after ``latest``, with the lowest hash of the eight characters before it.
+    The first walk of a text starts where the text does, at ``first``."""
+    starts = first[text_of]
+    later = np.flatnonzero(number)
+    if not len(later):
+        return starts
+    before = np.zeros(len(flat), np.uint64)
+    for i in range(8):
+        before[8:] |= flat[i : len(flat) - 8 + i].astype(np.uint64) << np.uint64(8 * i)
+    # The lowest bits tell the place in the range, which the minimum alone would not.
+    places = np.uint64(BLOCK - 1)
+    place = np.arange(len(flat)) - np.repeat(first, np.diff(np.append(first, len(flat)))) + REACH
+    rank = mixed(before) & ~places | place.astype(np.uint64) & places
+    middle = starts[later] + number[later] * BLOCK
+    low, high = middle - REACH, np.minimum(middle + REACH, latest[later] + 1)
+    lowest = np.minimum.reduceat(rank, np.stack([low, high], axis=1).ravel())[::2]
+    starts[later] = low + (lowest & places).astype(np.int64)
+    return starts
+
+
 def fingerprints(texts: list[str]) -> list[str]:
     """Fingerprint of each text: its length in eight hexadecimal digits, then
     one digit for each sampled step.  An empty text has eight zeros."""
@@ -74,7 +102,8 @@ def fingerprints(texts: list[str]) -> list[str]:
     order = np.argsort(-steps, kind="stable")
     column = np.empty_like(order)
     column[order] = np.arange(len(order))
-    notes = walk(flat, (first[text_of] + number * BLOCK)[order], steps[order])
+    starts = _block_starts(flat, first, text_of, number, (first + lengths)[text_of] - steps // 2)
+    notes = walk(flat, starts[order], steps[order])
     out = []
     for n, row in zip(lengths.tolist(), row0.tolist(), strict=False):
         at = sampled_steps(n)
