@@ -63,6 +63,17 @@ def test_near_copies_link_to_the_lowest_id(spark):
     assert {(r.doc_id, r.copy_of) for r in found.collect()} == {(1, 0), (2, 0), (3, 0), (4, 0)}
 
 
+def test_copies_link_though_unlike_texts_share_all_their_bands(spark):
+    base, other = prose(5, 300), prose(6, 300)
+    rows = [(i, base[: 300 * i] + other[300 * i : 300 * i + 90] + base[300 * i + 90 :]) for i in range(7)]
+    prints = fingerprints.fingerprints([base, *(text for _, text in rows)])
+    keys = [fingerprints.band_keys(x) for x in prints]
+    assert all(key in lower for key, *lower in zip(*keys, strict=True))
+    assert all(fingerprints.likeness(prints[0], x) < 0.995 for x in prints[1:])
+    table = spark.createDataFrame([*rows, (50, base), (51, base)], "doc_id long, text string")
+    assert [(r.doc_id, r.copy_of) for r in fingerprints.near_copies(table, 0.995).collect()] == [(51, 50)]
+
+
 def edit_distance(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, 1):

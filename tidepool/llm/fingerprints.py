@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -159,9 +159,11 @@ def near_copies(documents: DataFrame, min_likeness: float = 0.75) -> DataFrame:
     """(``doc_id``, ``copy_of``, ``likeness``): documents that share a band
     with a document of lower id, checked on whole fingerprints.
 
-    Each band links its documents to the lowest id only, so a group of copies
-    gives a link for each copy and band, not one for each pair.  Rows without
-    a ``doc_id`` and empty texts have no links."""
+    Each band compares its documents with the lowest id.  Those that are no
+    copies of it are compared with the lowest id among themselves, and so on
+    until none are left, so a group of copies gives a link for each copy and
+    band, not one for each pair.  Rows without a ``doc_id`` and empty texts
+    have no links."""
 
     @F.arrow_udf("array<long>")
     def keys(prints: pa.Array) -> pa.Array:
@@ -175,20 +177,24 @@ def near_copies(documents: DataFrame, min_likeness: float = 0.75) -> DataFrame:
         documents.where("doc_id is not null").select("doc_id", fingerprint(F.col("text")).alias("print")),
         "fingerprints",
     )
-    banded = printed.select("doc_id", F.posexplode(keys(F.col("print"))).alias("band", "key"))
-    leaders = banded.groupBy("band", "key").agg(F.min("doc_id").alias("copy_of"), F.max("doc_id").alias("last"))
-    links = (
-        banded.join(leaders.where("copy_of < last"), ["band", "key"])
-        .where("doc_id > copy_of")
-        .select("doc_id", "copy_of")
-        .distinct()
-    )
-    return (
-        links.join(printed, "doc_id")
-        .join(printed.select(F.col("doc_id").alias("copy_of"), F.col("print").alias("other")), "copy_of")
-        .select("doc_id", "copy_of", alike(F.col("print"), F.col("other")).alias("likeness"))
-        .where(F.col("likeness") >= min_likeness)
-    )
+    others = printed.select(F.col("doc_id").alias("copy_of"), F.col("print").alias("other"))
+    left = stage(printed.select("doc_id", F.posexplode(keys(F.col("print"))).alias("band", "key")), "bands")
+    found = []
+    while not found or not left.isEmpty():
+        leaders = left.groupBy("band", "key").agg(F.min("doc_id").alias("copy_of"), F.max("doc_id").alias("last"))
+        members = left.join(leaders.where("copy_of < last"), ["band", "key"]).where("doc_id > copy_of")
+        links = (
+            members.select("doc_id", "copy_of")
+            .distinct()
+            .join(printed, "doc_id")
+            .join(others, "copy_of")
+            .select("doc_id", "copy_of", alike(F.col("print"), F.col("other")).alias("likeness"))
+            .where(F.col("likeness") >= min_likeness)
+        )
+        found.append(stage(links, "near-copies"))
+        unlike = members.join(found[-1], ["doc_id", "copy_of"], "left_anti")
+        left = stage(unlike.select("doc_id", "band", "key"), "bands")
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 RESULT = (
