@@ -31,21 +31,21 @@ FREQUENT_SHARE = 1e-6
 FILTER_BITS = 23
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of all texts, sorted within each, and the end
-    of each text's part.  A text of fewer than ``WORDS`` words has one shingle
-    of all its words; one without words has none."""
+def shingle_sets(texts: pa.Array, width: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of all shingles of ``width`` words, sorted within each
+    text, and the end of each text's part.  A text of fewer words has one
+    shingle of all its words; one without words has none."""
     words, owner = Bytes(texts).words()
     n = len(texts)
     lengths = np.bincount(owner, minlength=n)
     first = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
-    counts = np.where(lengths >= WORDS, lengths - WORDS + 1, lengths > 0)
+    counts = np.where(lengths >= width, lengths - width + 1, lengths > 0)
     doc = np.repeat(np.arange(n), counts)
     at = first[doc] + np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
     code = np.zeros(len(at), np.uint64)
-    padded = np.concatenate([words, np.zeros(WORDS, np.uint64)])
+    padded = np.concatenate([words, np.zeros(width, np.uint64)])
     ends = (first + lengths)[doc]
-    for i in range(WORDS):
+    for i in range(width):
         word = np.where(at + i < ends, padded[at + i], np.uint64(i + 1))
         code = mixed(code * np.uint64(31) + word)
     order = np.lexsort((code, doc))
