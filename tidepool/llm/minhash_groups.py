@@ -13,7 +13,7 @@ further stars, until one round of them links nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ SHARE = 85
 # At that similarity two sets share no band with a probability of 1e-6.
 BANDS, ROWS = 24, 5
 BINS = BANDS * ROWS
+# 32 MB at most for the filter that picks the texts to compare.
+FILTER_BITS = 1 << 28
 
 
 def signatures(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -93,6 +95,25 @@ def shared_buckets(rows: DataFrame) -> DataFrame:
     return members.join(weights, "node").select("key", "node", "n", "weight")
 
 
+def probably_in(keys: DataFrame) -> Callable[[F.Column], F.Column]:
+    """A test that holds for all values of the only column of ``keys``, and for
+    few others: one bit is set for each key, of 16 or more a key as long as
+    that fits into ``FILTER_BITS``; beyond that more of the others pass."""
+    bits = min(FILTER_BITS, 64 << (keys.count() // 4).bit_length())
+    slots = keys.select(F.pmod(F.xxhash64(*keys.columns), F.lit(bits)).alias("slot"))
+    words = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("set")).toArrow()
+    held = np.zeros(bits // 64, np.int64)
+    held[np.asarray(words["word"])] = np.asarray(words["set"])
+    shared = keys.sparkSession.sparkContext.broadcast(held)
+
+    @F.arrow_udf("boolean")
+    def is_set(hashes: pa.Array) -> pa.Array:
+        slot = np.asarray(hashes) % bits
+        return pa.array((shared.value[slot // 64] >> (slot % 64) & 1).astype(bool))
+
+    return lambda column: is_set(F.xxhash64(column))
+
+
 def confirmed(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of texts whose full sets are similar enough."""
 
@@ -106,9 +127,10 @@ def confirmed(documents: DataFrame, pairs: DataFrame) -> DataFrame:
                 found.append(100 * both >= SHARE * (len(x) + len(y) - both))
         return pa.array(found, pa.bool_())
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = documents.select(text_digest().alias("node"), "text").join(needed, "node").dropDuplicates(["node"])
-    texts = stage(texts, "compared-texts")
+    needed = stage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared")
+    # The filter keeps most other texts out of the shuffle.
+    texts = documents.select(text_digest().alias("node"), "text").where(probably_in(needed)(F.col("node")))
+    texts = stage(texts.join(needed, "node").dropDuplicates(["node"]), "compared-texts")
     one, other = (texts.select(F.col("node").alias(x), F.col("text").alias(y)) for x, y in (("a", "one"), ("b", "other")))
     # A centre may have very many members.  Joined last, its rows are large
     # enough for Spark to see the skew and to split them.
