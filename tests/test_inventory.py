@@ -140,3 +140,25 @@ def test_measurements_that_are_not_decimal_numbers_give_nulls(spark):
     rows = [("6dx4fx3",), ("NaNx4x3",), ("6.5x4x.3",)]
     found = split_dimensions(spark.createDataFrame(rows, "measurements string")).collect()
     assert [(r.l_mm, r.w_mm, r.h_mm) for r in found] == [(None,) * 3, (None,) * 3, (6.5, 4.0, 0.3)]
+
+
+def test_one_hot_keeps_levels_that_differ_in_case_only(spark):
+    rows = [(1, "GLX"), (2, "glx"), (3, "nan"), (4, None), (5, "glx_2"), (6, "GLX")]
+    df = spark.createDataFrame(rows, "id long, cert string")
+    levels = inv.category_levels(df, ["cert"], 10)
+    got = inv.one_hot(df, levels, {})
+    assert got.columns == ["id", "cert_GLX", "cert_glx_3", "cert_glx_2", "cert_nan", "cert_nan_2"]
+    assert [sum(r[c] for r in got.collect()) for c in got.columns[1:]] == [2, 1, 1, 1, 1]
+    summary = inv.one_hot_summary(df, levels, {}).collect()
+    assert [(r["name"], r["kind"], r["n"]) for r in summary][1:] == [
+        ("cert_GLX", "level", 2), ("cert_glx", "level", 1), ("cert_glx_2", "level", 1), ("cert_nan", "level", 1),
+        ("cert_nan", "missing", 1),
+    ]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_one_hot_has_a_row_for_each_clean_stone(spark, data_root, tmp_path, scale):
+    tables = str(data_root / scale)
+    got = P.stone_one_hot(spark, tables)
+    got.write.parquet(str(tmp_path / "encoded"))
+    assert spark.read.parquet(str(tmp_path / "encoded")).count() == P.clean_stone_inventory(spark, tables).count()

@@ -198,12 +198,30 @@ def one_hot_columns(
     return found
 
 
+def distinct_names(names: list[str]) -> list[str]:
+    """The names, with a number added where an earlier one is equal but for
+    case: a table cannot hold both."""
+    taken, found = {name.lower() for name in names}, []
+    seen: set[str] = set()
+    for name in names:
+        new, n = name, 1
+        while new.lower() in seen or (n > 1 and new.lower() in taken):
+            n += 1
+            new = f"{name}_{n}"
+        seen.add(new.lower())
+        found.append(new)
+    return found
+
+
 def one_hot(df: DataFrame, levels: dict[str, list], null_indicator: dict[str, bool]) -> DataFrame:
     """Replace each column of ``levels`` by one 0/1 column per level
-    (``col_level``) plus ``col_nan`` where ``null_indicator[col]``."""
+    (``col_level``) plus ``col_nan`` where ``null_indicator[col]``.  Of names
+    that differ in case only, the later ones get a number (``col_level_2``)."""
+    columns = one_hot_columns(df, levels, null_indicator)
+    names = distinct_names([name for name, *_ in columns])
     return df.select(*[
         F.col(source) if kind == "kept" else F.col(source).eqNullSafe(F.lit(level)).cast("int").alias(name)
-        for name, source, kind, level in one_hot_columns(df, levels, null_indicator)
+        for name, (_, source, kind, level) in zip(names, columns, strict=True)
     ])
 
 

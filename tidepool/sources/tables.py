@@ -29,6 +29,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("vendor", _L), ("price", _D), ("retail", _D), ("log_price", _D),
         ("log_retail", _D),
     ),
+    "stone_offers": _schema(
+        ("id", _L), ("carats", _D), ("cert", _S), ("clarity", _S), ("color", _S),
+        ("cut", _S), ("depth", _D), ("measurements", _S), ("polish", _S),
+        ("regions", _S), ("shape", _S), ("symmetry", _S), ("table_percent", _D),
+        ("vendor", _L),
+    ),
     "game_log": _schema(
         ("game_id", _L), ("season", _S), ("game_date", T.DateType()),
         ("loc_abbr", _S), ("home_team", _S), ("away_team", _S),
@@ -42,6 +48,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "result_pages": _schema(
         ("page_id", _L), ("url", _S), ("fetched_at", _TS), ("html", _S),
     ),
+    "page_fetches": _schema(
+        ("fetch_id", _L), ("page_id", _L), ("url", _S), ("fetched_at", _TS), ("html", _S),
+    ),
     "receipt_lines": _schema(
         ("id", _L), ("product_text", _S), ("retailer", _S), ("category", _S),
         ("scanned_at", _TS),

@@ -1,17 +1,9 @@
-"""Incremental scrape of result pages with Structured Streaming.
+"""Incremental scrapes of stored pages with Structured Streaming.
 
-Pages arrive as Parquet files.  Each micro-batch takes all files that are
-new, parses their pages with the code of the batch job, and upserts the
-games into the games table by ``(page_id, row_no)``.  The stream's checkpoint
-records which files were consumed, so a restarted job resumes after the last
-committed batch.
-
-The table has two versions, written in turn: a batch reads the version
-before it and replaces the other.  A batch that is replayed after a failure
-therefore starts from the same rows again and adds nothing twice.
-
-No watermark is used: arrival order, not fetch time, decides what is
-processed, so late pages are never dropped.
+Pages arrive as Parquet files.  The stream's checkpoint records which files
+were taken, so a restarted job goes on after the last finished batch.  Each
+batch is merged into a games table that follows the newest fetch of every page
+(``page_games``).  No watermark is used: pages that arrive late still count.
 """
 
 from __future__ import annotations
@@ -25,66 +17,52 @@ from tidepool.operators import web
 from tidepool.operators.matches import venue_map
 from tidepool.session import output_dir
 from tidepool.sources.tables import SCHEMAS, read_table, table_path
+from tidepool.streaming.page_games import follow_fetches, read_games
 
 
-def games_stream(spark: SparkSession, source: str, venues: DataFrame, table_dir: str, checkpoint_dir: str):
-    """Start the stream over the page files of ``source`` (a folder or a
-    pattern); process what is there now and stop (``availableNow``).
-    Returns the streaming query."""
-    pages = spark.readStream.schema(SCHEMAS["result_pages"]).parquet(source)
-    vmap = venue_map(venues)
-    key = ["page_id", "row_no"]
-
-    def version(batch_id: int) -> str:
-        return f"{table_dir.rstrip('/')}/version={batch_id % 2}"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Of a page that arrives twice in one batch, the later fetch counts.
-        latest = batch.groupBy("page_id").agg(F.max_by("html", F.struct("fetched_at", "html")).alias("html"))
-        games = web.parse_games(latest, vmap)
-        if batch_id > 0:
-            before = batch.sparkSession.read.parquet(version(batch_id - 1)).select(*web.GAME_COLUMNS)
-            games = before.join(games.select(*key), key, "left_anti").unionByName(games)
-        games.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(version(batch_id))
+def games_of_stream(fetches: DataFrame, venues: DataFrame, state_dir: str) -> DataFrame:
+    """Take all new rows of the stream ``fetches``, going on from the
+    checkpoint in ``state_dir``, and return the current games."""
+    table_dir, checkpoint = (f"{state_dir.rstrip('/')}/{x}" for x in ("games", "checkpoint"))
+    query = follow_fetches(fetches, venue_map(venues), table_dir, checkpoint)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return read_games(fetches.sparkSession, table_dir)
 
-    return (
-        pages.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
 
+def run_incremental(spark: SparkSession, source: str, venues: DataFrame, state_dir: str) -> DataFrame:
+    """Consume every new page file of ``source`` (a folder or a pattern) and
+    return the current games table."""
+    pages = spark.readStream.schema(SCHEMAS["result_pages"]).parquet(source)
+    # These pages carry no number of their fetch; their content decides ties.
+    games = games_of_stream(pages.withColumn("fetch_id", F.xxhash64("html")), venues, state_dir)
+    return games.select(*web.GAME_COLUMNS)
 
-def read_games(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current games table: the version of the latest batch."""
-    versions = spark.read.parquet(table_dir)
-    latest = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == F.lit(latest)).select(*web.GAME_COLUMNS)
 
+def table_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Where a stream over a stored table reads, and where it keeps its state.
 
-def run_incremental(spark: SparkSession, source: str, venues: DataFrame, state_dir: str) -> DataFrame:
-    """Consume every new page file of ``source`` (resuming from the
-    checkpoint in ``state_dir``) and return the current games table."""
-    table_dir = f"{state_dir.rstrip('/')}/games"
-    query = games_stream(spark, source, venues, table_dir, f"{state_dir.rstrip('/')}/checkpoint")
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return read_games(spark, table_dir)
+    The state is named after the table and its oldest file: a run resumes if
+    files were added, and starts anew if the table was written anew."""
+    path = table_path(tables_dir, name)
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_size")
+    oldest = spark.read.parquet(path).agg(F.min(file).alias("file")).select(F.to_json("file")).first()[0]
+    tag = hashlib.md5(f"{path}:{oldest}".encode()).hexdigest()[:12]
+    # A stream takes folders and patterns; this pattern fits only the path itself.
+    return f"{path[:-1]}[{path[-1]}]", output_dir(spark, f"{name}_games/{tag}")
 
 
 def result_pages_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming version of the scrape over the stored result pages, held in
-    one file or a folder of part files.
-
-    State (checkpoint and games) lives below the job's output folder, named
-    after the path and the names, sizes and times of its files: a rerun on the
-    same files resumes, and a file replaced in place is read anew."""
-    path = table_path(tables_dir, "result_pages")
-    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    held = files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
-    tag = hashlib.md5(f"{path}:{held}".encode()).hexdigest()[:12]
-    state = output_dir(spark, f"result_pages_incremental/{tag}")
-    venues = read_table(spark, tables_dir, "venues", with_order=True)
-    # A stream takes folders and patterns; this pattern fits only the path itself.
-    return run_incremental(spark, f"{path[:-1]}[{path[-1]}]", venues, state)
+    one file or a folder of part files."""
+    source, state = table_source(spark, tables_dir, "result_pages")
+    return run_incremental(spark, source, read_table(spark, tables_dir, "venues", with_order=True), state)
+
+
+def games_from_page_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games that the newest fetch of every page lists, from a log of fetches
+    read as a stream."""
+    source, state = table_source(spark, tables_dir, "page_fetches")
+    fetches = spark.readStream.schema(SCHEMAS["page_fetches"]).parquet(source)
+    return games_of_stream(fetches, read_table(spark, tables_dir, "venues", with_order=True), state)
