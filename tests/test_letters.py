@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import itertools
+import math
 import re
 import string
 
@@ -152,33 +154,82 @@ def test_phrase_apply_is_greedy(spark):
     assert got == {0: ["a_b", "c_d"], 1: []}
 
 
-def _py_windows(docs, words, window):
-    total, single, pair = 0, {}, {}
-    for toks in docs:
-        starts = max(1, len(toks) - window + 1)
-        for s in range(starts):
-            seen = set(toks[s:s + window]) & set(words)
-            total += 1
-            for w in seen:
-                single[w] = single.get(w, 0) + 1
-            for a in seen:
-                for b in seen:
-                    if a < b:
-                        pair[(a, b)] = pair.get((a, b), 0) + 1
-    return total, single, pair
+def windows_of(tokens, window):
+    """All windows of a document, as sets; a shorter one is a window itself."""
+    return [set(tokens[i:i + window]) for i in range(max(1, len(tokens) - window + 1))] if tokens else []
 
 
 def test_window_counts_match_brute_force(spark):
-    # Made-up documents, one shorter than the window.
-    docs = [list("abcabcxxab"), list("ab"), list("xyzxyzaxyz"), []]
+    # Made-up documents: repeats, one shorter than the window, an empty one.
+    docs = [list("abcabcxxab"), list("ab"), list("xyzxyzaxyz"), [], list("ayyyyyyyyb")]
     df = spark.createDataFrame([(d,) for d in docs], "tokens array<string>")
-    groups = [["a", "b", "c"], ["x", "a"]]
-    rows = tp.window_counts(df, groups, window=4).collect()
-    total, single, pair = _py_windows(docs, {"a", "b", "c", "x"}, 4)
-    assert next(r["n"] for r in rows if r["w1"] is None) == total
-    assert {r["w1"]: r["n"] for r in rows if r["w1"] and r["w2"] is None} == single
-    wanted = {("a", "b"), ("a", "c"), ("b", "c"), ("a", "x")}
-    assert {(r["w1"], r["w2"]): r["n"] for r in rows if r["w2"]} == {k: v for k, v in pair.items() if k in wanted}
+    topics = {0: "abc", 1: "xaq"}
+    terms = spark.createDataFrame([(t, w) for t, ws in topics.items() for w in ws], "topic int, term string")
+    windows = [w for d in docs for w in windows_of(d, 4)]
+    want = {}
+    for topic, words in topics.items():
+        for a, b in itertools.combinations_with_replacement(sorted(words), 2):
+            want[topic, a, b] = sum({a, b} <= w for w in windows)
+    got = {(r["topic"], r["a"], r["b"]): r["n"] for r in tp.window_counts(df, terms, window=4).collect()}
+    assert {k: n for k, n in got.items() if n} == {k: n for k, n in want.items() if n}
+
+
+def test_coherence_worked_out_by_hand(spark):
+    docs = spark.createDataFrame([(["a", "b"],), (["a", "c"],), ([],)], "tokens array<string>")
+    terms = [(0, "a"), (0, "b"), (1, "a"), (2, "b"), (2, "c"), (3, "a"), (3, "absent")]
+    terms = spark.createDataFrame(terms, "topic int, term string")
+    got = {r["topic"]: (r["n_words"], r["coherence"]) for r in tp.coherence(docs, terms, window=2).collect()}
+    # a is in both windows, b in one: their vectors are (1, 0) and (0, 1).
+    assert got[0] == (2, pytest.approx(0.5**0.5, abs=1e-6))
+    assert got[1] == (1, pytest.approx(1.0))
+    # b and c never meet: m(b, c) = ln(e / 0.25) / -ln(e) = -0.9498, and each vector's cosine with the sum is equal.
+    m = math.log(1e-12 / 0.25) / -math.log(1e-12)
+    assert got[2] == (2, pytest.approx((1 + m) ** 2 / (math.hypot(1, m) * (1 + m) * 2**0.5), abs=1e-6))
+    # A word that never occurs has a vector of zeros.
+    assert got[3] == (2, pytest.approx(0.5))
+
+
+def test_fixed_topics_keep_their_laws(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    rows = P.letter_topics_fixed(spark, tables).toPandas()
+    letters, terms = rows[rows["kind"] == "letter"], rows[rows["kind"] == "term"]
+    docs = P.corpus_frame(spark, tables).where("size(tokens) > 0")
+    sums = letters.groupby(["file_id", "letter_no"])["weight"].agg(["sum", "size"])
+    assert len(sums) == docs.count() and (sums["sum"] - 1).abs().max() < 1e-6 and (sums["size"] == P.TOPICS).all()
+    assert rows["weight"].between(0, 1).all() and letters["term"].isna().all() and terms["file_id"].isna().all()
+    for _, topic in terms.sort_values("rank").groupby("topic"):
+        assert list(topic["rank"]) == list(range(1, 21)) and topic["term"].is_unique
+        assert topic["weight"].is_monotonic_decreasing and topic["weight"].sum() <= 1
+
+
+def test_summary_gives_share_and_relevance(spark):
+    rows = [(i, 1, ["p", "q", "p"] if i % 2 else ["x", "y", "z", "x"]) for i in range(10)]
+    docs = spark.createDataFrame(rows, "file_id long, letter_no int, tokens array<string>")
+    vec, vectors = tp.vectorize(docs)
+    fit = tp.fit_topics(vectors, vec, 2, iterations=20)
+    found = tp.summary(fit, docs, lam=0.6, n=3).toPandas()
+    share = {"p": 10 / 35, "q": 5 / 35, "x": 10 / 35, "y": 5 / 35, "z": 5 / 35}
+    phi = tp.term_weights(fit).toPandas()
+    phi["relevance"] = [
+        0.6 * math.log(w + 1e-12) + 0.4 * math.log((w + 1e-12) / share[t]) for t, w in zip(phi["term"], phi["weight"])
+    ]
+    for topic, part in found.groupby("topic"):
+        best = phi[phi["topic"] == topic].sort_values(["relevance", "term"], ascending=[False, True]).head(3)
+        assert list(part.sort_values("rank")["term"]) == list(best["term"])
+        assert part.sort_values("rank")["relevance"].to_numpy() == pytest.approx(best["relevance"].to_numpy())
+    mixtures = tp.letter_mixtures(fit).toPandas()
+    mass = mixtures["weight"] * mixtures["file_id"].map({i: len(t) for i, _, t in rows})
+    want = mass.groupby(mixtures["topic"]).sum() / 35
+    assert found.groupby("topic")["share"].first().to_dict() == pytest.approx(want.to_dict())
+
+
+def test_the_topic_count_with_the_best_coherence_is_chosen(spark, data_root):
+    docs = P.corpus_frame(spark, str(data_root / "sf0.001"))
+    table, best = P.sweep_topic_counts(docs, [2, 4], iterations=5)
+    found = {r["k"]: (r["coherence"], r["selected"]) for r in table.collect()}
+    assert [k for k, (_, selected) in found.items() if selected] == [best.k] == [max(found, key=lambda k: (found[k][0], k))]
+    alone = tp.coherence(docs, tp.topic_terms(best)).agg({"coherence": "avg"}).first()[0]
+    assert found[best.k][0] == pytest.approx(alone)
 
 
 def test_topics_separate_planted_vocabularies(spark):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import encoding as enc
 from tidepool.operators import receipts as rc
+from tidepool.operators import similarity
 from tidepool.operators.similarity import edit_similarity_pairs, hamming_pairs
 from tidepool.plans import receipts as P
 
@@ -85,9 +86,12 @@ def test_edit_similarity_equals_brute_force(spark, min_sim):
     assert got.get(("kitten", "sitting"), _round3(4 / 7)) == 0.571
 
 
-def test_hamming_pairs_equal_brute_force(spark):
+@pytest.mark.parametrize("pair_cost", [0.1, similarity.PAIR_COST, 1e6])
+def test_hamming_pairs_equal_brute_force(spark, monkeypatch, pair_cost):
     import random
 
+    # From short exact segments only to the longest ones with errors.
+    monkeypatch.setattr(similarity, "PAIR_COST", pair_cost)
     rnd = random.Random(5)
     width = 40
     rows = []
@@ -109,6 +113,17 @@ def test_hamming_pairs_equal_brute_force(spark):
     assert got == want
 
 
+def test_segments_shared_by_many_texts_are_joined():
+    cuts = similarity.smallest_segments(90, 5)
+    assert [length for _, length in cuts] == [15] * 6
+    rare = similarity.share_out(cuts, [10] * 6, 100, 100)
+    assert rare == [(start, 15, 0) for start, _ in cuts]
+    shared = similarity.share_out(cuts, [10, 10, 10**9, 10**9, 10, 10], 10**5, 10**5)
+    assert not {(30, 15, 0), (45, 15, 0)} & set(shared)
+    # Together they allow one error fewer than there are smallest segments.
+    assert sum(errors + 1 for *_, errors in shared) == len(cuts)
+
+
 def test_hamming_example(spark):
     df = spark.createDataFrame([("x", [0, 1, 9, 9], 2), ("y", [0, 0, 1, 9], 3)], "t string, v array<int>, nb int")
     got = {(r[0], r[1]): r[2] for r in hamming_pairs(df, "t", "v", "nb", 0.5).collect()}
@@ -298,3 +313,13 @@ def test_synthetic_texts_follow_their_class(spark, data_root):
         assert len(r["product_text"]) == stats[r["category"]][1]
         assert set(r["product_text"]) <= chars[r["category"]]
     assert per_class == {c: 300 - n for c, (n, length) in stats.items() if n < 300 and length > 0}
+
+
+def test_classes_of_very_short_texts_are_padded(spark):
+    # Made-up classes: no characters at all, half a character a text, and two.
+    rows = [(1, "", "r", "none"), (2, "x", "r", "few"), (3, "", "r", "few"), (4, "ab", "r", "two")]
+    df = spark.createDataFrame(rows, "id long, product_text string, retailer string, category string")
+    made = rc.synthesize_text(df, min_size=5).where("is_synthetic").collect()
+    texts = {c: [r["product_text"] for r in made if r["category"] == c] for c in ("none", "few", "two")}
+    assert texts["none"] == [""] * 4 and texts["few"] == [""] * 3
+    assert len(texts["two"]) == 4 and all(len(t) == 2 and set(t) <= set("ab") for t in texts["two"])

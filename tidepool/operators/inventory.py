@@ -99,12 +99,17 @@ def derive_proportions(df: DataFrame, table_col: str = "table_percent") -> DataF
     ).withColumn("table_width", F.col("table_pct") * w)
 
 
-def exclude_levels(df: DataFrame, levels: dict[str, list[str]] = EXCLUDED_LEVELS) -> DataFrame:
-    """Drop rows whose grade is an excluded level; nulls never exclude."""
+def has_excluded_level(levels: dict[str, list[str]] = EXCLUDED_LEVELS) -> Column:
+    """Whether any grade is an excluded level; a null one is not."""
     cond = F.lit(False)
     for col, values in levels.items():
         cond = cond | F.coalesce(F.col(col).isin(values), F.lit(False))
-    return df.where(~cond)
+    return cond
+
+
+def exclude_levels(df: DataFrame, levels: dict[str, list[str]] = EXCLUDED_LEVELS) -> DataFrame:
+    """Drop rows whose grade is an excluded level; nulls never exclude."""
+    return df.where(~has_excluded_level(levels))
 
 
 def with_profit(df: DataFrame, cost: str = "price", revenue: str = "retail") -> DataFrame:
@@ -118,12 +123,15 @@ def with_profit(df: DataFrame, cost: str = "price", revenue: str = "retail") ->
     )
 
 
+def clean_grades_and_sizes(stones: DataFrame) -> DataFrame:
+    """Normalise grades, split measurements and derive proportions."""
+    return derive_proportions(split_dimensions(normalize_grades(stones)))
+
+
 def clean_inventory(stones: DataFrame) -> DataFrame:
     """Normalise grades, split measurements, derive proportions and profit,
     then drop excluded levels."""
-    df = normalize_grades(stones)
-    df = derive_proportions(split_dimensions(df))
-    df = df.withColumn("profit", F.col("retail") - F.col("price"))
+    df = clean_grades_and_sizes(stones).withColumn("profit", F.col("retail") - F.col("price"))
     return exclude_levels(df).select(*CLEAN_COLUMNS)
 
 
@@ -149,10 +157,8 @@ NUMERIC_FEATURES = [
     "clarity_code", "cut_code", "polish_code", "symmetry_code",
 ]
 CATEGORICAL_FEATURES = ["regions", "shape", "cert", "color"]
-REQUIRED_FOR_MODEL = [
-    "carats", "l_mm", "w_mm", "h_mm", "depth_pct", "table_pct", "table_width",
-    "log_price", "log_retail",
-]
+MEASURES = ["carats", "l_mm", "w_mm", "h_mm", "depth_pct", "table_pct", "table_width"]
+REQUIRED_FOR_MODEL = [*MEASURES, "log_price", "log_retail"]
 
 
 def complete_rows(clean: DataFrame) -> DataFrame:

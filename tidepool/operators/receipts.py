@@ -212,7 +212,7 @@ def synthesize_text(
     stats = rows.groupBy(label).agg(
         F.count(F.lit(1)).alias("_c"), F.floor(F.avg(F.length(text))).cast("int").alias("_len")
     )
-    small = stats.where((F.col("_c") < min_size) & (F.col("_len") > 0))
+    small = stats.where(F.col("_c") < min_size)
     chars = (
         rows.join(small.select(label), label, "left_semi")
         .select(label, F.explode(characters(F.col(text))).alias("ch"))
@@ -225,7 +225,8 @@ def synthesize_text(
     dist = cum.groupBy(label).agg(
         F.sort_array(F.collect_list(F.struct("hi", "ch"))).alias("_dist"), F.max("hi").alias("_total")
     )
-    plan = small.join(dist, label).select(
+    # A class of empty texts has no characters.
+    plan = small.join(dist, label, "left").select(
         label, "_len", "_dist", "_total",
         F.explode(F.sequence(F.lit(1), F.lit(min_size) - F.col("_c"))).alias("_j"),
     )
@@ -237,7 +238,7 @@ def synthesize_text(
 
     synthetic = plan.select(
         F.lit(None).cast("bigint").alias("id"),
-        F.array_join(F.transform(F.sequence(F.lit(1), F.col("_len")), draw), "").alias(text),
+        F.when(F.col("_len") > 0, F.array_join(F.transform(F.sequence(F.lit(1), F.col("_len")), draw), "")).otherwise("").alias(text),
         F.lit(None).cast("string").alias("retailer"),
         label,
         F.lit(True).alias("is_synthetic"),

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import string
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import text as tx
@@ -122,27 +123,47 @@ def _fit(docs: DataFrame, k: int, iterations: int) -> tp.TopicFit:
     return tp.fit_topics(cut_lineage(vectors), vectorizer, k, iterations=iterations)
 
 
+def topic_rows(fit: tp.TopicFit, kinds: tuple[str, str]) -> DataFrame:
+    """Letter mixtures and top terms of a model in one table; ``kind`` tells
+    them apart."""
+    mixtures, terms = tp.letter_mixtures(fit), tp.topic_terms(fit)
+    empty = {"file_id": "bigint", "letter_no": "int", "rank": "int", "term": "string"}
+
+    def shaped(rows: DataFrame, kind: str) -> DataFrame:
+        missing = {c: F.lit(None).cast(t) for c, t in empty.items() if c not in rows.columns}
+        rows = rows.withColumns({**missing, "kind": F.lit(kind)})
+        return rows.select("kind", "topic", "file_id", "letter_no", "rank", "term", "weight")
+
+    return shaped(mixtures, kinds[0]).unionByName(shaped(terms, kinds[1]))
+
+
 def letter_topics(spark: SparkSession, tables_dir: str, k: int = TOPICS) -> DataFrame:
     """Topic model with k topics: one row per (letter, topic) with the
-    letter's weight, and one per (topic, term) for each topic's top terms.
-    ``kind`` tells them apart."""
-    fit = _fit(corpus_frame(spark, tables_dir), k, LDA_ITERATIONS)
-    mix = tp.letter_mixtures(fit).select(
-        F.lit("mixture").alias("kind"), "topic", "file_id", "letter_no",
-        F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("term"), "weight",
-    )
-    terms = tp.topic_terms(fit).select(
-        F.lit("term").alias("kind"), "topic", F.lit(None).cast("bigint").alias("file_id"),
-        F.lit(None).cast("int").alias("letter_no"), "rank", "term", "weight",
-    )
-    return mix.unionByName(terms)
+    letter's weight, and one per (topic, term) for each topic's top terms."""
+    return topic_rows(_fit(corpus_frame(spark, tables_dir), k, LDA_ITERATIONS), ("mixture", "term"))
+
+
+def letter_topics_fixed(spark: SparkSession, tables_dir: str, k: int = TOPICS) -> DataFrame:
+    """Topic model over the letters that have tokens: their mixtures (kind
+    'letter'), and each topic's 20 most probable terms (kind 'term')."""
+    docs = corpus_frame(spark, tables_dir).where(F.size("tokens") > 0)
+    if docs.isEmpty():
+        return spark.createDataFrame([], "kind string, topic int, file_id bigint, letter_no int, rank int, term string, weight double")
+    return topic_rows(_fit(docs, k, LDA_ITERATIONS), ("letter", "term"))
 
 
 def topic_coherence(spark: SparkSession, tables_dir: str, k: int = TOPICS) -> DataFrame:
     """c_v coherence of each topic of a k-topic model."""
     docs = corpus_frame(spark, tables_dir)
     fit = _fit(docs, k, LDA_ITERATIONS)
-    return tp.coherence(docs, tp.topic_terms(fit))
+    return tp.coherence(docs, tp.topic_terms(fit)).select("topic", "coherence")
+
+
+def topic_list_coherence(docs: DataFrame, topics: DataFrame) -> DataFrame:
+    """Coherence of given word lists (``topic``, ``term``) over the token
+    lists ``docs``, and its mean over all of them."""
+    mean = F.avg("coherence").over(Window.partitionBy())
+    return tp.coherence(docs, topics).withColumn("mean_coherence", mean)
 
 
 def sweep_topic_counts(
@@ -156,22 +177,16 @@ def sweep_topic_counts(
     vectorizer, vectors = tp.vectorize(docs)
     vectors = cut_lineage(vectors)
 
-    def score(k: int) -> tuple[int, float, tp.TopicFit]:
-        fit = tp.fit_topics(vectors, vectorizer, k, iterations=iterations)
-        mean = tp.coherence(docs, tp.topic_terms(fit)).agg(F.avg("coherence").alias("c")).collect()[0]["c"]
-        return k, float(mean), fit
-
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(ks)))) as pool:
-        results = list(pool.map(score, ks))
-    best = None
-    for k, mean, fit in results:
-        if best is None or mean >= best[1]:
-            best = (k, mean, fit)
-    spark = docs.sparkSession
-    table = spark.createDataFrame([(k, c) for k, c, _ in results], "k int, coherence double").withColumn(
-        "selected", F.col("k") == F.lit(best[0])
-    )
-    return table, best[2]
+        fits = dict(zip(ks, pool.map(lambda k: tp.fit_topics(vectors, vectorizer, k, iterations=iterations), ks), strict=True))
+    # One pass over the letters counts the windows for the topics of all models.
+    labelled = [tp.topic_terms(fit).select((F.col("topic") + 1000 * k).alias("topic"), "term") for k, fit in fits.items()]
+    scores = tp.coherence(docs, reduce(DataFrame.unionByName, labelled))
+    means = scores.groupBy(F.expr("topic div 1000").cast("int").alias("k")).agg(F.avg("coherence").alias("coherence"))
+    held = {r["k"]: r["coherence"] for r in collect_bounded(means, len(ks), "topic counts")}
+    best = max(held, key=lambda k: (held[k], k))
+    table = docs.sparkSession.createDataFrame([(k, c, k == best) for k, c in held.items()], "k int, coherence double, selected boolean")
+    return table, fits[best]
 
 
 def topic_count_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
