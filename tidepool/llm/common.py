@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,10 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+# Folders written by ``stage`` within the innermost function of ``as_one_table``.
+_written: ContextVar[list[str] | None] = ContextVar("_written", default=None)
+
+
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` once into the shared folder and return the written table.
 
@@ -32,9 +38,42 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     computes ``rows`` again."""
     path = shared_folder(rows.sparkSession, name)
     rows.write.parquet(path)
+    written = _written.get()
+    if written is not None:
+        written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def as_one_table(name: str) -> Callable:
+    """For a function that returns a table made in many steps: write the table,
+    then delete what its steps have staged on the way."""
+
+    def wrapper(make: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(make)
+        def made(*args, **kwargs) -> DataFrame:
+            steps: list[str] = []
+            outer = _written.set(steps)
+            try:
+                rows = make(*args, **kwargs)
+            finally:
+                _written.reset(outer)
+            result = stage(rows, name)
+            delete_folders(rows.sparkSession, steps)
+            return result
+
+        return made
+
+    return wrapper
+
+
+def delete_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders that this run has written."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    for folder in folders:
+        path = hadoop.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def input_splits(rows: DataFrame) -> int:
     """Number of input partitions: the measure for how many parts to deal
     work into, since each split has a bounded size."""

@@ -5,13 +5,15 @@ Linked sets share a shingle among the first quarter of either, in any order
 that both use; taking the rarest first brings only likely pairs together.  In
 such a block every set is compared with one leader.  Where that leaves a block
 in several groups, an R-tree over count vectors finds the other pairs: shingles
-are hashed into ``GROUPS`` groups, a set's counts are a point, and the summed
-minima of two points, or of two nodes' corners, bound the overlap from above.
-All surviving pairs are checked on the full sets.
+are hashed into groups, a set's counts are a point, and the summed minima of two
+points, or of two nodes' corners, bound the overlap from above.  Larger sets
+have more groups, so that the bound stays tight for them.  All surviving pairs
+are checked on the full sets.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,16 +21,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import mixed, read_documents, slices, stage
+from tidepool.llm.common import as_one_table, mixed, read_documents, slices, stage
 from tidepool.llm.tokens import Bytes, counted
 
 WORDS = 5
+# A set has as many groups as shingles, rounded up to a power of two, and at
+# least this many.
 GROUPS, FAN_OUT = 256, 8
-# Shingles with this share of all count as frequent and are ordered last; there
-# are at most 2 / share of them.  The order decides the speed, not the result.
-FREQUENT_SHARE = 1e-6
-# Bits of the filter that tells which sets the comparisons need.
-FILTER_BITS = 23
+# A task compares sets with this many counts in all.
+TILE_COUNTS = 1 << 22
+# Shingles are counted in this many slots.  Those in slots with the given share
+# of all count as frequent and are ordered last; there are at most 2 / share such
+# slots.  The order decides the speed, not the result.
+SLOT_BITS = 22
+SLOTS = 1 << SLOT_BITS
+FREQUENT_SHARE = 4e-6
 
 
 def shingle_sets(texts: pa.Array, width: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -62,37 +69,36 @@ def set_ids(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return mixed(sums[ends] - sums[begins] + (ends - begins).astype(np.uint64)).view(np.int64)
 
 
-def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent shingles and their counts.  A shingle with some share of all
-    has that share in a task at least, so tasks report only such ones."""
+def frequent_slots(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Frequent slots and their counts, of ``SLOTS`` into which shingles are
+    counted.  A slot with some share of all has that share in a task at least,
+    so tasks report only such ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in slices(batches):
-            held.append(counted(shingle_sets(batch["text"])[0]))
-            if len(held) > 8:
-                held = [counted(*map(np.concatenate, zip(*held, strict=True)))]
-        if held:
-            keys, n = counted(*map(np.concatenate, zip(*held, strict=True)))
-            total = int(n.sum())
-            kept = n >= max(2, FREQUENT_SHARE * total)
-            columns = [np.append(keys[kept].view(np.int64), 0), np.append(n[kept], total), np.arange(kept.sum() + 1) == kept.sum()]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "n", "is_total"])
-
-    found = documents.select("text").mapInArrow(count, "key long, n long, is_total boolean")
-    sums = stage(found.groupBy("key", "is_total").agg(F.sum("n").alias("n")), "frequent-shingles")
-    total = (sums.where("is_total").agg(F.sum("n")).first()[0]) or 0
-    rows = sums.where(~F.col("is_total") & (F.col("n") >= max(2.0, FREQUENT_SHARE * total))).toArrow()
-    keys = np.asarray(rows["key"]).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], np.asarray(rows["n"])[order]
+        n = np.zeros(SLOTS, np.uint32)
+        for batch in slices(batches, 1 << 20):
+            np.add.at(n, slots_of(shingle_sets(batch["text"])[0]), np.uint32(1))
+        total = int(n.sum(dtype=np.int64))
+        held = np.flatnonzero(n >= max(2, FREQUENT_SHARE * total))
+        columns = [np.append(held, -1), np.append(n[held].astype(np.int64), total)]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["slot", "n"])
+
+    found = documents.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    slots, n = np.asarray(found["slot"]), np.asarray(found["n"])
+    kept = (slots >= 0) & (n >= max(2, FREQUENT_SHARE * int(n[slots < 0].sum())))
+    order = np.argsort(slots[kept])
+    return slots[kept][order], n[kept][order]
+
+
+def slots_of(codes: np.ndarray) -> np.ndarray:
+    return (codes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def described(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``set`` (id), ``n`` (size), ``counts`` (count vector) and
     ``keys``: the rarest quarter of the set, null where the same task has had
     the set before."""
-    frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_slots(documents))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, n_common = frequent.value
@@ -103,19 +109,17 @@ def described(documents: DataFrame) -> DataFrame:
             doc = np.repeat(np.arange(len(ends)), sizes)
             rarity = np.zeros(len(codes), np.int64)
             if len(common):
-                at = np.minimum(np.searchsorted(common, codes), len(common) - 1)
-                rarity = np.where(common[at] == codes, n_common[at], 0)
+                slots = slots_of(codes)
+                at = np.minimum(np.searchsorted(common, slots), len(common) - 1)
+                rarity = np.where(common[at] == slots, n_common[at], 0)
             order = np.lexsort((codes, rarity, doc))
             place = np.arange(len(codes)) - np.repeat(ends - sizes, sizes)
-            points = np.zeros((len(ends), GROUPS), np.int32)
-            np.add.at(points, (doc, (codes % np.uint64(GROUPS)).astype(np.int64)), 1)
             ids = set_ids(codes, ends)
             new = np.array([x not in seen and not seen.add(x) for x in ids.tolist()], bool)
             kept = (place < (sizes - (3 * sizes + 3) // 4 + 1)[doc]) & new[doc]
             stops = np.concatenate([[0], np.cumsum(np.bincount(doc[kept], minlength=len(ends)))]).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(stops), pa.array(codes[order][kept].view(np.int64)))
-            widths = np.where(points.max(axis=1, initial=0) < 256, np.uint8, np.int32)
-            packed = pa.array([x.astype(width).tobytes() for x, width in zip(points, widths, strict=True)], pa.binary())
+            packed = pa.array([packed_counts(x) for x in np.split(codes, ends[:-1])][: len(ends)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(ids), pa.array(sizes.astype(np.int64)), packed, keys], ["doc_id", "set", "n", "counts", "keys"]
             )
@@ -124,86 +128,86 @@ def described(documents: DataFrame) -> DataFrame:
     return stage(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema), "shingle-sets")
 
 
+def packed_counts(codes: np.ndarray) -> bytes:
+    """How many shingles of a set fall into each of its groups: a byte for each
+    count where all fit, else four."""
+    groups = max(GROUPS, 1 << max(0, len(codes) - 1).bit_length())
+    counts = np.bincount((codes % np.uint64(groups)).astype(np.int64), minlength=groups)
+    return counts.astype(np.uint8 if counts.max() < 256 else np.int32).tobytes()
+
+
+def corner(packed: bytes, size: int, groups: int) -> np.ndarray:
+    """Counts of a set of ``size`` shingles in ``groups`` groups, which are at
+    most its own: a group's shingles stay together when groups are halved."""
+    own = max(GROUPS, 1 << max(0, size - 1).bit_length())
+    counts = np.frombuffer(packed, np.uint8 if len(packed) == own else np.int32)
+    return counts.reshape(-1, min(groups, own)).sum(axis=0, dtype=np.int32)
+
+
 def full_sets(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(``set``, ``codes``, ``groups``) of at least the sets in ``pairs``: the
-    shingles, and their groups of 65,536.  A filter of fixed size leaves out
-    most other sets."""
-    slot = F.shiftrightunsigned("x", 64 - FILTER_BITS)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("x")).select(slot.alias("slot")).distinct().toArrow()
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[np.asarray(needed["slot"])] = True
+    """(``set``, ``codes``) of at least the sets in ``pairs``: the shingles.  A
+    filter leaves out most other sets."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("x")).distinct()
+    # Of 64 slots or more for each needed set one is taken, up to 32 MB.
+    bits = min(28, max(16, (64 * needed.count()).bit_length()))
+    slots = needed.select(F.shiftrightunsigned("x", 64 - bits).alias("slot")).distinct().toArrow()
+    wanted = np.zeros(1 << bits, bool)
+    wanted[np.asarray(slots["slot"])] = True
     shared = documents.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(shared.value).view(bool)
         seen: set[int] = set()
         for batch in slices(batches):
             codes, ends = shingle_sets(batch["text"])
             ids = set_ids(codes, ends)
-            hits = np.flatnonzero(wanted[(ids.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+            slots = (ids.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+            hits = np.flatnonzero(shared.value[slots >> 3] >> (7 - (slots & 7)) & 1)
             hits = [i for i in hits.tolist() if ids[i] not in seen and not seen.add(ids[i])]
             packed = [codes[ends[i - 1] if i else 0 : ends[i]].tobytes() for i in hits]
-            groups = [np.frombuffer(x, np.uint64).astype(np.uint16).tobytes() for x in packed]
-            columns = [pa.array(ids[hits] if hits else ids[:0]), pa.array(packed, pa.binary()), pa.array(groups, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["set", "codes", "groups"])
-
-    return documents.select("text").mapInArrow(chosen, "set long, codes binary, groups binary").dropDuplicates(["set"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[hits] if hits else ids[:0]), pa.array(packed, pa.binary())], ["set", "codes"])
 
-
-def corners(packed: list[bytes]) -> np.ndarray:
-    """Count vectors from their stored form: a byte for each count where all
-    of a vector's counts fit, else four."""
-    counts = [np.frombuffer(x, np.uint8 if len(x) == GROUPS else np.int32) for x in packed]
-    return np.array(counts, np.int32).reshape(-1, GROUPS)
+    return documents.select("text").mapInArrow(chosen, "set long, codes binary").dropDuplicates(["set"])
 
 
 def likely(pairs: DataFrame, points: DataFrame) -> DataFrame:
     """The pairs that the bound from their count vectors allows."""
 
     @F.arrow_udf("boolean")
-    def allowed(one: pa.Array, other: pa.Array, total: pa.Array) -> pa.Array:
-        minima = np.minimum(corners(one.to_pylist()), corners(other.to_pylist())).sum(axis=1)
-        return pa.array(7 * minima >= 3 * np.asarray(total))
+    def allowed(one: pa.Array, other: pa.Array, n_one: pa.Array, n_other: pa.Array) -> pa.Array:
+        found = []
+        for x, y, n, m in zip(*(z.to_pylist() for z in (one, other, n_one, n_other)), strict=True):
+            groups = max(GROUPS, 1 << max(0, min(n, m) - 1).bit_length())
+            minima = np.minimum(corner(x, n, groups), corner(y, m, groups))
+            found.append(7 * int(minima.sum()) >= 3 * (n + m))
+        return pa.array(found, pa.bool_())
 
     first, second = (points.select(F.col("set").alias(x), F.col("n").alias(f"n_{x}"), F.col("counts").alias(f"counts_{x}")) for x in "ab")
-    both = pairs.join(first, "a").join(second, "b").withColumn("total", F.col("n_a") + F.col("n_b"))
-    both = both.where(7 * F.least("n_a", "n_b") >= 3 * F.col("total"))
-    return stage(both.where(allowed("counts_a", "counts_b", "total")).select("a", "b"), "likely-pairs")
+    both = pairs.join(first, "a").join(second, "b").where("7 * least(n_a, n_b) >= 3 * (n_a + n_b)")
+    return stage(both.where(allowed("counts_a", "counts_b", "n_a", "n_b")).select("a", "b"), "likely-pairs")
 
 
 def linked(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of set ids whose similarity is at least 3/4.
-
-    Long sets fill every group of a count vector, so the bound is taken again
-    with 65,536 groups before the full sets meet."""
-
-    def sizes_allow(overlap: int, one: np.ndarray, other: np.ndarray) -> bool:
-        return 7 * overlap >= 3 * (len(one) + len(other))
-
-    @F.arrow_udf("boolean")
-    def allowed(one: pa.Array, other: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(one, other, strict=True):
-            a, b = (np.frombuffer(z.as_py(), np.uint16) for z in (x, y))
-            minima = np.minimum(np.bincount(a, minlength=1 << 16), np.bincount(b, minlength=1 << 16))
-            found.append(sizes_allow(int(minima.sum()), a, b))
-        return pa.array(found, pa.bool_())
+    """The pairs (``a``, ``b``) of set ids whose similarity is at least 3/4."""
 
     @F.arrow_udf("boolean")
     def similar(one: pa.Array, other: pa.Array) -> pa.Array:
         found = []
         for x, y in zip(one, other, strict=True):
             a, b = (np.frombuffer(z.as_py(), np.uint64) for z in (x, y))
-            found.append(sizes_allow(len(np.intersect1d(a, b, assume_unique=True)), a, b))
+            found.append(7 * len(np.intersect1d(a, b, assume_unique=True)) >= 3 * (len(a) + len(b)))
         return pa.array(found, pa.bool_())
 
-    def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        one = sets.select(F.col("set").alias("a"), F.col(column).alias("one"))
-        return pairs.join(one, "a").join(sets.select(F.col("set").alias("b"), F.col(column).alias("other")), "b")
-
     sets = stage(full_sets(documents, pairs), "compared-sets")
-    close = stage(with_both(pairs, "groups").where(allowed("one", "other")).select("a", "b"), "close-pairs")
-    return stage(with_both(close, "codes").where(similar("one", "other")).select("a", "b"), "linked-sets")
+    one, other = (sets.select(F.col("set").alias(x), F.col("codes").alias(y)) for x, y in (("a", "one"), ("b", "other")))
+    return stage(pairs.join(one, "a").join(other, "b").where(similar("one", "other")).select("a", "b"), "linked-sets")
+
+
+def bound_allows(corners: np.ndarray, sizes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether the summed minima of each pair of points allow a similarity of 3/4."""
+    step = max(1, (1 << 22) // corners.shape[1])
+    parts = [slice(i, i + step) for i in range(0, max(1, len(one)), step)]
+    minima = [np.minimum(corners[one[x]], corners[other[x]]).sum(axis=1, dtype=np.int64) for x in parts]
+    return 7 * np.concatenate(minima) >= 3 * (sizes[one] + sizes[other])
 
 
 def overlapping(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,13 +223,7 @@ def overlapping(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
     one, other = np.triu_indices(len(levels[-1][1]))
     for depth in range(len(levels) - 1, -1, -1):
         corner, size = levels[depth]
-        kept = np.concatenate(
-            [
-                7 * np.minimum(corner[one[i : i + 65536]], corner[other[i : i + 65536]]).sum(axis=1)
-                >= 3 * (size[one[i : i + 65536]] + size[other[i : i + 65536]])
-                for i in range(0, max(1, len(one)), 65536)
-            ]
-        )
+        kept = bound_allows(corner, size, one, other)
         one, other = one[kept], other[kept]
         if depth:
             child = np.arange(FAN_OUT)
@@ -255,6 +253,87 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def pairs_between_groups(blocks: DataFrame, groups: DataFrame, points: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets that share a block but no group and that the
+    bound allows to link.
+
+    Sets of similar size meet, those of one power of two and the smallest of the
+    next.  The sets of a large block are dealt into tiles, and each pair of tiles
+    is a task of its own."""
+    labelled = blocks.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")).join(points.select("set", "n"), "set")
+    band = F.ceil(F.log2("n")).cast("int")
+    # Of linked sets, the larger one has at most 4/3 of the other's shingles.
+    bands = F.when(0.75 * F.col("n") <= F.pow(F.lit(2.0), band - 1), F.array(band, band - 1)).otherwise(F.array(band))
+    labelled = labelled.select("key", "set", "group", F.explode(bands).alias("band"))
+    split = (
+        labelled.groupBy("key", "band")
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("sets"))
+        .where("low < high")
+        # One of each with the same sets.
+        .groupBy("band", "size", "sets")
+        .agg(F.min("key").alias("key"))
+        .withColumn("tiles", F.ceil(F.col("size") * F.greatest(F.pow(F.lit(2.0), "band"), F.lit(GROUPS)) / TILE_COUNTS).cast("int"))
+    )
+    tile = F.pmod("set", F.col("tiles")).cast("int")
+    members = labelled.join(split.select("key", "band", "tiles"), ["key", "band"]).withColumn("tile", tile)
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).join(points, "set")
+    members = members.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+
+    def search(ids: np.ndarray, group: np.ndarray, n: np.ndarray, tile: np.ndarray, packed: list[bytes], band: int, one_tile: bool) -> np.ndarray:
+        one, other = overlapping(np.array([corner(x, m, GROUPS) for x, m in zip(packed, n.tolist(), strict=True)]), n)
+        apart = (group[one] != group[other]) & (one_tile | (tile[one] != tile[other]))
+        one, other = one[apart], other[apart]
+        groups = max(GROUPS, 1 << band)
+        if groups > GROUPS and len(one):
+            # The tree holds coarse counts; its pairs are bounded again by all of them.
+            fine = np.array([corner(x, m, groups).astype(np.uint16) for x, m in zip(packed, n.tolist(), strict=True)])
+            kept = bound_allows(fine, n, one, other)
+            one, other = one[kept], other[kept]
+        return np.sort([ids[one], ids[other]], axis=0)
+
+    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Blocks come one after the other; the last of a batch may go on in the next.
+        held = None
+        for batch in itertools.chain(batches, [None]):
+            last = batch is None
+            if not last:
+                held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            if held is None:
+                return
+            key, band, low, high, tile, ids, group, n = (np.asarray(held[x]) for x in held.column_names[:-1])
+            new = np.flatnonzero((np.diff(key) != 0) | (np.diff(band) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+            cuts = [0, *new.tolist(), *([held.num_rows] if last else [])]
+            packed = held["counts"].slice(0, cuts[-1]).to_pylist()
+            found = [
+                search(ids[x], group[x], n[x], tile[x], packed[x], int(band[x.start]), low[x.start] == high[x.start])
+                for x in map(slice, cuts[:-1], cuts[1:])
+            ]
+            a, b = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            held = held.slice(cuts[-1])
+
+    order = ["key", "band", "low", "high"]
+    members = members.select(*order, "tile", "set", "group", "n", "counts").repartition(*order).sortWithinPartitions(*order)
+    return members.mapInArrow(search_blocks, "a long, b long").distinct()
+
+
+def shared_blocks(rows: DataFrame) -> DataFrame:
+    """``key``, ``set`` and ``leader`` for every shingle that several sets have
+    among their rarest.  The leader is the set whose blocks are largest in all:
+    of copies that were edited here and there, the original, which is similar to
+    all of them while they may not be to each other."""
+    by_key = Window.partitionBy("key")
+    members = rows.select("set", F.explode("keys").alias("key")).withColumns(
+        {"size": F.count("*").over(by_key)}
+    )
+    members = stage(members.where("size > 1").select("key", "set", "size").distinct(), "shared-shingles")
+    weights = members.groupBy("set").agg(F.sum("size").alias("weight"))
+    weighted = members.join(weights, "set")
+    leaders = weighted.groupBy("key").agg(F.max(F.struct("weight", "set"))["set"].alias("leader"), F.min("set").alias("low"), F.max("set").alias("high"))
+    return stage(members.join(leaders.where("low < high"), "key").select("key", "set", "leader"), "shingle-blocks")
+
+
+@as_one_table("similar-documents")
 def near_groups(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``: the lowest ``doc_id``
     that links reach, itself included.
@@ -262,41 +341,16 @@ def near_groups(documents: DataFrame) -> DataFrame:
     Rows without words are linked with nothing.  A row without a ``doc_id``
     takes part, and has a null component only if no linked row has an id."""
     rows = described(documents)
-    by_key = Window.partitionBy("key")
-    blocks = (
-        rows.where("n > 0 and keys is not null")
-        .select("set", F.explode("keys").alias("key"))
-        .select("key", "set", F.min("set").over(by_key).alias("leader"), F.max("set").over(by_key).alias("last"))
-        .where("leader < last")
-        .select("key", "set", "leader")
-        .distinct()
-    )
-    blocks = stage(blocks, "shingle-blocks")
-    with_leader = stage(blocks.where("set != leader").select(F.col("leader").alias("a"), F.col("set").alias("b")).distinct(), "pairs")
+    blocks = shared_blocks(rows.where("n > 0 and keys is not null"))
+    with_leader = blocks.where("set != leader").select(F.least("leader", "set").alias("a"), F.greatest("leader", "set").alias("b")).distinct()
+    with_leader = stage(with_leader, "pairs")
     points = stage(rows.where("keys is not null").select("set", "n", "counts").dropDuplicates(["set"]), "count-vectors")
     links = linked(documents, likely(with_leader, points))
     groups = components(links)
 
-    # Blocks that are still in several groups, one of each with the same sets.
-    labelled = blocks.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    split = (
-        labelled.groupBy("key")
-        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("sets"))
-        .where("low < high and size > 2")
-        .groupBy("size", "sets")
-        .agg(F.min("key").alias("key"))
-    )
-
-    def search(block: pa.Table) -> pa.Table:
-        ids, group, n = (np.asarray(block[x]) for x in ("set", "group", "n"))
-        one, other = overlapping(corners(block["counts"].to_pylist()), n)
-        apart = group[one] != group[other]
-        a, b = ids[one[apart]], ids[other[apart]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    members = labelled.join(split.select("key"), "key").join(points, "set").select("key", "set", "group", "n", "counts")
-    more = members.groupBy("key").applyInArrow(search, "a long, b long").distinct().join(with_leader, ["a", "b"], "left_anti")
-    more = stage(more, "pairs")
+    # The leaders have met all others of their blocks.
+    more = pairs_between_groups(blocks.where("set != leader").select("key", "set"), groups, points)
+    more = stage(more.join(with_leader, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
         groups = components(links.union(linked(documents, more)))
 
@@ -312,7 +366,7 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     words all stay.  Rows are told apart by ``doc_id`` and ``text``, so ids may
     repeat; of rows with the same id and text, one stays."""
     key = F.xxhash64("doc_id", "text")
-    groups = stage(near_groups(documents.select(key.alias("doc_id"), "text")).where("n_shingles > 0"), "text-groups")
+    groups = near_groups(documents.select(key.alias("doc_id"), "text")).where("n_shingles > 0")
     others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_document")).distinct()
     repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_document")).count().where("count > 1")
     kept = documents.withColumn("_document", key).join(others, "_document", "left_anti")
