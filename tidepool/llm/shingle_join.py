@@ -25,9 +25,9 @@ from tidepool.llm.common import as_one_table, mixed, read_documents, slices, sta
 from tidepool.llm.tokens import Bytes, counted
 
 WORDS = 5
-# A set has as many groups as shingles, rounded up to a power of two, and at
-# least this many.
-GROUPS, FAN_OUT = 256, 8
+# A set has a group for every two shingles, rounded up to a power of two, and
+# at least this many.
+GROUPS, FAN_OUT = 128, 8
 # A task compares sets with this many counts in all.
 TILE_COUNTS = 1 << 22
 # Shingles are counted in this many slots.  Those in slots with the given share
@@ -36,6 +36,8 @@ TILE_COUNTS = 1 << 22
 SLOT_BITS = 22
 SLOTS = 1 << SLOT_BITS
 FREQUENT_SHARE = 4e-6
+# Rarer ones do not count as frequent in small tables either.
+FEWEST = 16
 
 
 def shingle_sets(texts: pa.Array, width: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -79,13 +81,13 @@ def frequent_slots(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for batch in slices(batches, 1 << 20):
             np.add.at(n, slots_of(shingle_sets(batch["text"])[0]), np.uint32(1))
         total = int(n.sum(dtype=np.int64))
-        held = np.flatnonzero(n >= max(2, FREQUENT_SHARE * total))
+        held = np.flatnonzero(n >= max(FEWEST, FREQUENT_SHARE * total))
         columns = [np.append(held, -1), np.append(n[held].astype(np.int64), total)]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["slot", "n"])
 
     found = documents.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     slots, n = np.asarray(found["slot"]), np.asarray(found["n"])
-    kept = (slots >= 0) & (n >= max(2, FREQUENT_SHARE * int(n[slots < 0].sum())))
+    kept = (slots >= 0) & (n >= max(FEWEST, FREQUENT_SHARE * int(n[slots < 0].sum())))
     order = np.argsort(slots[kept])
     return slots[kept][order], n[kept][order]
 
@@ -95,7 +97,7 @@ def slots_of(codes: np.ndarray) -> np.ndarray:
 
 
 def described(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``set`` (id), ``n`` (size), ``counts`` (count vector) and
+    """``doc_id``, ``hash`` (of the text), ``set`` (id), ``n`` (size), ``counts`` (count vector) and
     ``keys``: the rarest quarter of the set, null where the same task has had
     the set before."""
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_slots(documents))
@@ -121,17 +123,24 @@ def described(documents: DataFrame) -> DataFrame:
             keys = pa.ListArray.from_arrays(pa.array(stops), pa.array(codes[order][kept].view(np.int64)))
             packed = pa.array([packed_counts(x) for x in np.split(codes, ends[:-1])][: len(ends)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(ids), pa.array(sizes.astype(np.int64)), packed, keys], ["doc_id", "set", "n", "counts", "keys"]
+                [batch["doc_id"], batch["hash"], pa.array(ids), pa.array(sizes.astype(np.int64)), packed, keys],
+                ["doc_id", "hash", "set", "n", "counts", "keys"],
             )
 
-    schema = "doc_id long, set long, n long, counts binary, keys array<long>"
-    return stage(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema), "shingle-sets")
+    schema = "doc_id long, hash long, set long, n long, counts binary, keys array<long>"
+    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("hash"))
+    return stage(texts.mapInArrow(describe, schema), "shingle-sets")
+
+
+def n_groups(size: int) -> int:
+    """Number of groups of a set of ``size`` shingles."""
+    return max(GROUPS, 1 << max(0, (size - 1) // 2).bit_length())
 
 
 def packed_counts(codes: np.ndarray) -> bytes:
     """How many shingles of a set fall into each of its groups: a byte for each
     count where all fit, else four."""
-    groups = max(GROUPS, 1 << max(0, len(codes) - 1).bit_length())
+    groups = n_groups(len(codes))
     counts = np.bincount((codes % np.uint64(groups)).astype(np.int64), minlength=groups)
     return counts.astype(np.uint8 if counts.max() < 256 else np.int32).tobytes()
 
@@ -139,34 +148,32 @@ def packed_counts(codes: np.ndarray) -> bytes:
 def corner(packed: bytes, size: int, groups: int) -> np.ndarray:
     """Counts of a set of ``size`` shingles in ``groups`` groups, which are at
     most its own: a group's shingles stay together when groups are halved."""
-    own = max(GROUPS, 1 << max(0, size - 1).bit_length())
+    own = n_groups(size)
     counts = np.frombuffer(packed, np.uint8 if len(packed) == own else np.int32)
     return counts.reshape(-1, min(groups, own)).sum(axis=0, dtype=np.int32)
 
 
-def full_sets(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(``set``, ``codes``) of at least the sets in ``pairs``: the shingles.  A
-    filter leaves out most other sets."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("x")).distinct()
-    # Of 64 slots or more for each needed set one is taken, up to 32 MB.
-    bits = min(28, max(16, (64 * needed.count()).bit_length()))
-    slots = needed.select(F.shiftrightunsigned("x", 64 - bits).alias("slot")).distinct().toArrow()
+def full_sets(documents: DataFrame, hashes: DataFrame) -> DataFrame:
+    """(``set``, ``codes``) of at least the sets whose texts have one of the
+    ``hashes``: the shingles.  A filter leaves out most other texts."""
+    # Of 64 slots or more for each text one is taken, up to 32 MB.
+    bits = min(28, max(16, (64 * hashes.count()).bit_length()))
+    slots = hashes.select(F.shiftrightunsigned("hash", 64 - bits).alias("slot")).distinct().toArrow()
     wanted = np.zeros(1 << bits, bool)
     wanted[np.asarray(slots["slot"])] = True
     shared = documents.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in slices(batches):
-            codes, ends = shingle_sets(batch["text"])
-            ids = set_ids(codes, ends)
-            slots = (ids.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
-            hits = np.flatnonzero(shared.value[slots >> 3] >> (7 - (slots & 7)) & 1)
-            hits = [i for i in hits.tolist() if ids[i] not in seen and not seen.add(ids[i])]
-            packed = [codes[ends[i - 1] if i else 0 : ends[i]].tobytes() for i in hits]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[hits] if hits else ids[:0]), pa.array(packed, pa.binary())], ["set", "codes"])
+        for batch in batches:
+            slots = (np.asarray(batch["hash"]).view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+            hit = (shared.value[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)
+            for part in slices([batch.filter(pa.array(hit))]):
+                codes, ends = shingle_sets(part["text"])
+                packed = pa.array([x.tobytes() for x in np.split(codes, ends[:-1])], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids(codes, ends)), packed], ["set", "codes"])
 
-    return documents.select("text").mapInArrow(chosen, "set long, codes binary").dropDuplicates(["set"])
+    texts = documents.select("text", F.xxhash64("text").alias("hash"))
+    return texts.mapInArrow(chosen, "set long, codes binary").dropDuplicates(["set"])
 
 
 def likely(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -176,7 +183,7 @@ def likely(pairs: DataFrame, points: DataFrame) -> DataFrame:
     def allowed(one: pa.Array, other: pa.Array, n_one: pa.Array, n_other: pa.Array) -> pa.Array:
         found = []
         for x, y, n, m in zip(*(z.to_pylist() for z in (one, other, n_one, n_other)), strict=True):
-            groups = max(GROUPS, 1 << max(0, min(n, m) - 1).bit_length())
+            groups = n_groups(min(n, m))
             minima = np.minimum(corner(x, n, groups), corner(y, m, groups))
             found.append(7 * int(minima.sum()) >= 3 * (n + m))
         return pa.array(found, pa.bool_())
@@ -186,7 +193,7 @@ def likely(pairs: DataFrame, points: DataFrame) -> DataFrame:
     return stage(both.where(allowed("counts_a", "counts_b", "n_a", "n_b")).select("a", "b"), "likely-pairs")
 
 
-def linked(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+def linked(documents: DataFrame, pairs: DataFrame, points: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of set ids whose similarity is at least 3/4."""
 
     @F.arrow_udf("boolean")
@@ -197,7 +204,8 @@ def linked(documents: DataFrame, pairs: DataFrame) -> DataFrame:
             found.append(7 * len(np.intersect1d(a, b, assume_unique=True)) >= 3 * (len(a) + len(b)))
         return pa.array(found, pa.bool_())
 
-    sets = stage(full_sets(documents, pairs), "compared-sets")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    sets = stage(full_sets(documents, points.join(needed, "set").select("hash")), "compared-sets")
     one, other = (sets.select(F.col("set").alias(x), F.col("codes").alias(y)) for x, y in (("a", "one"), ("b", "other")))
     return stage(pairs.join(one, "a").join(other, "b").where(similar("one", "other")).select("a", "b"), "linked-sets")
 
@@ -272,18 +280,18 @@ def pairs_between_groups(blocks: DataFrame, groups: DataFrame, points: DataFrame
         # One of each with the same sets.
         .groupBy("band", "size", "sets")
         .agg(F.min("key").alias("key"))
-        .withColumn("tiles", F.ceil(F.col("size") * F.greatest(F.pow(F.lit(2.0), "band"), F.lit(GROUPS)) / TILE_COUNTS).cast("int"))
+        .withColumn("tiles", F.ceil(F.col("size") * F.greatest(F.pow(F.lit(2.0), F.col("band") - 1), F.lit(GROUPS)) / TILE_COUNTS).cast("int"))
     )
     tile = F.pmod("set", F.col("tiles")).cast("int")
     members = labelled.join(split.select("key", "band", "tiles"), ["key", "band"]).withColumn("tile", tile)
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).join(points, "set")
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).join(points.drop("hash"), "set")
     members = members.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
 
     def search(ids: np.ndarray, group: np.ndarray, n: np.ndarray, tile: np.ndarray, packed: list[bytes], band: int, one_tile: bool) -> np.ndarray:
         one, other = overlapping(np.array([corner(x, m, GROUPS) for x, m in zip(packed, n.tolist(), strict=True)]), n)
         apart = (group[one] != group[other]) & (one_tile | (tile[one] != tile[other]))
         one, other = one[apart], other[apart]
-        groups = max(GROUPS, 1 << band)
+        groups = n_groups(1 << band)
         if groups > GROUPS and len(one):
             # The tree holds coarse counts; its pairs are bounded again by all of them.
             fine = np.array([corner(x, m, groups).astype(np.uint16) for x, m in zip(packed, n.tolist(), strict=True)])
@@ -344,15 +352,15 @@ def near_groups(documents: DataFrame) -> DataFrame:
     blocks = shared_blocks(rows.where("n > 0 and keys is not null"))
     with_leader = blocks.where("set != leader").select(F.least("leader", "set").alias("a"), F.greatest("leader", "set").alias("b")).distinct()
     with_leader = stage(with_leader, "pairs")
-    points = stage(rows.where("keys is not null").select("set", "n", "counts").dropDuplicates(["set"]), "count-vectors")
-    links = linked(documents, likely(with_leader, points))
+    points = stage(rows.where("keys is not null").select("set", "hash", "n", "counts").dropDuplicates(["set"]), "count-vectors")
+    links = linked(documents, likely(with_leader, points), points)
     groups = components(links)
 
     # The leaders have met all others of their blocks.
     more = pairs_between_groups(blocks.where("set != leader").select("key", "set"), groups, points)
     more = stage(more.join(with_leader, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
-        groups = components(links.union(linked(documents, more)))
+        groups = components(links.union(linked(documents, more, points)))
 
     joined = rows.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     lowest = joined.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("lowest"))
