@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from helpers import ODD, write_documents
 
 from tidepool.llm import contamination, fingerprints
@@ -115,7 +116,56 @@ def test_quoted_items_are_found_and_clean_texts_left(spark):
     assert contamination.with_leaks(documents, benchmark.limit(0)).selectExpr("inline(leaks)").count() == 0
 
 
-def test_short_items_are_found_too():
-    index = contamination.Index([(1, "a short item here"), (2, "what is seven times eight")])
-    found = index.search(["he asked: What is seven\ntimes eight? And so on", "a short item", "nothing"])
-    assert [[x["item_id"] for x in row] for row in found] == [[2], [], []]
+def test_short_items_are_found_word_for_word():
+    long = prose(5, 30)
+    items = [(1, "a short item here"), (2, "what is seven times eight"), (3, "yes"), (4, "Yes"), (5, long)]
+    texts = ["he asked: What is seven\ntimes eight? And so on", "a short item", "nothing, yesterday", f"Yes! {long}"]
+    found = contamination.Index(items).search(texts)
+    assert [sorted(x["item_id"] for x in row) for row in found] == [[2], [], [], [3, 4, 5]]
+    # The short items change nothing about the long one.
+    alone = contamination.Index(items[4:]).search(texts)
+    assert alone[3] == [x for x in found[3] if x["item_id"] == 5]
+    assert contamination.Index(items[:4]).search([]) == []
+
+
+def test_items_are_found_inside_text_without_spaces():
+    draw = random.Random(2)
+    text = "".join(chr(draw.randrange(0x4E00, 0x8000)) for _ in range(400))
+    found = contamination.Index([(1, text[150:230])]).search([text, text[::-1]])
+    assert [[(x["item_id"], x["edits"], x["ends_at"]) for x in row] for row in found] == [[(1, 0, 230)], []]
+
+
+@pytest.mark.parametrize("kind", ["replaced", "deleted", "inserted"])
+def test_edited_items_are_found(kind):
+    draw = random.Random(7)
+    items = [(i, prose(300 + i, 22)) for i in range(60)]
+    index = contamination.Index(items)
+    for share, recall in ((0.05, 1), (0.1, 0.98), (0.15, 0.95), (0.19, 0.85)):
+        texts = []
+        for i, item in items:
+            letters = list(item)
+            for at in sorted(draw.sample(range(len(item)), int(share * len(item))), reverse=True):
+                letters[at : at + (kind != "inserted")] = "" if kind == "deleted" else draw.choice("abcdefghij klmnop")
+            texts.append(f"{prose(i, 30)} {''.join(letters)} {prose(i + 70, 30)}")
+        hits = [any(x["item_id"] == i for x in row) for (i, _), row in zip(items, index.search(texts), strict=True)]
+        assert sum(hits) >= recall * len(items)
+
+
+def test_search_over_tables_equals_a_search_of_all_places(spark, tmp_path):
+    items = [(1, prose(801, 9)), (2, prose(802, 14)), (3, "the mat")]
+    quote = items[1][1].replace("a", "e", 3)
+    rows = [*ODD[:6], (50, f"{prose(1, 20)} {items[0][1]} {prose(2, 9)}", *[None] * 3), (51, quote, *[None] * 3), (51, quote, *[None] * 3)]
+    tables = write_documents(spark, tmp_path, rows)
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tables}/benchmark.parquet")
+    expected = []
+    for key, text, *_ in rows:
+        for item, wanted in items:
+            one, other = (np.frombuffer(x.lower().encode("utf-32-le"), "<u4") for x in (wanted, text or ""))
+            edits = contamination.edits_within(one, other)[0]
+            if edits <= (contamination.MAX_EDITS * len(wanted) if len(wanted) >= contamination.SHORTEST else 0):
+                expected.append((key, item, edits))
+    found = contamination.contaminated_documents(spark, tables).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == sorted(expected) and len(expected) == 4
+    empty = write_documents(spark, tmp_path / "empty", [])
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{empty}/benchmark.parquet")
+    assert contamination.contaminated_documents(spark, empty).count() == 0

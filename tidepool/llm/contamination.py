@@ -1,17 +1,23 @@
-"""Find benchmark passages in documents, also slightly edited ones.
+"""Find benchmark passages in documents, also edited ones.
 
 Shared random walks (see ``walks``) embed windows of text so that few edits
-change few steps.  Windows start at words that the text itself picks, the same
-words in a benchmark item and in a document that quotes it.  Repeated sampling
-of steps gives keys; a window that has a key of an item is a candidate, and
-the edit distance between the item and the text around it decides.
+change few steps.  A window starts at every word, and at every character of
+scripts without spaces.  Repeated sampling of steps gives keys; a window that
+has a key of an item is a candidate, and the edit distance between the item and
+the text around it decides.
+
+An item has as many windows as words, and one that no edit has changed much is
+enough to find it.  Windows are therefore short; of items of 100 to 300
+characters, all are found with a tenth of their characters replaced, deleted or
+inserted at random, and nine in ten or more with a fifth.  Items too short for
+several windows count as quoted only word for word.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +28,10 @@ from tidepool.llm.walks import symbols, walk
 
 # Share of an item's characters that may be edited.
 MAX_EDITS = 0.2
-# Each key samples this many steps.  Repetitions follow from the recall wanted
-# for one window in which this share of the steps differs; a passage has
-# several windows.
-KEY_STEPS, STEP_ERRORS, WINDOW_RECALL = 12, 0.1, 0.95
-REPEATS = math.ceil(math.log(1 - WINDOW_RECALL) / math.log(1 - (1 - STEP_ERRORS) ** KEY_STEPS))
-# Windows of the longest kind, in characters, and how many neighbouring words
-# compete to start one.
-WINDOW, RIVALS = 48, 4
+# Characters in a window, steps that a key samples, and keys of a window.
+WINDOW, KEY_STEPS, REPEATS = 22, 11, 12
+# Shorter items are searched for as they are.
+SHORTEST = 2 * WINDOW
 # Items are searched for in blocks of about this many characters.
 BLOCK_CHARS = 4_000_000
 
@@ -52,25 +54,29 @@ def folded(text: str) -> np.ndarray:
     return _FOLDED[codes]
 
 
-def _word_starts(flat: np.ndarray) -> np.ndarray:
-    gap = (flat == _SPACE) | (flat == 0)
-    return np.flatnonzero(~gap & np.concatenate([[True], gap[:-1]]))
+def _as_text(codes: np.ndarray) -> str:
+    """Symbols as characters, for the search for short items."""
+    return codes.tobytes().decode("latin-1")
 
 
-def _picked(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Of any ``RIVALS`` neighbouring starts, the one with the lowest hash of
-    its first eight characters (all, if they tie)."""
-    if len(starts) < RIVALS:
-        return starts
-    code = np.zeros(len(starts), np.uint64)
-    for i in range(8):
-        code |= flat.take(starts + i, mode="clip").astype(np.uint64) << np.uint64(8 * i)
-    rank = mixed(code)
-    lowest = np.lib.stride_tricks.sliding_window_view(rank, RIVALS).min(axis=1)
-    keep = np.zeros(len(starts), bool)
-    for i in range(RIVALS):
-        keep[i : len(starts) - RIVALS + 1 + i] |= rank[i : len(starts) - RIVALS + 1 + i] == lowest
-    return starts[keep]
+class Joined:
+    """Several texts one after the other, ``END`` behind each: their symbols,
+    the places at which they start, and those at which windows start."""
+
+    def __init__(self, texts: list[str]) -> None:
+        self.flat = np.concatenate([np.empty(0, np.uint8), *(np.append(folded(x), np.uint8(0)) for x in texts)])
+        self.first = np.concatenate([[0], np.cumsum([len(x) + 1 for x in texts])]).astype(np.int64)
+        gap = (self.flat == _SPACE) | (self.flat == 0)
+        begins = np.concatenate([[True], gap[:-1]])[: len(gap)]
+        codes = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
+        self.starts = np.flatnonzero(~gap & (begins | _unspaced(codes)))
+
+
+def _unspaced(codes: np.ndarray) -> np.ndarray:
+    """Characters of scripts that put no spaces between words: Thai, Lao,
+    Tibetan, Burmese and Khmer, and Chinese and Japanese."""
+    south = (codes >= 0x0E00) & (codes < 0x10A0) | (codes >= 0x1780) & (codes < 0x1800)
+    return south | (codes >= 0x2E80) & (codes < 0xA000) | (codes >= 0x20000) & (codes < 0x32000)
 
 
 def _keys(notes: np.ndarray) -> Iterator[np.ndarray]:
@@ -102,36 +108,45 @@ class Index:
     """Keys of all windows of the items in one block."""
 
     def __init__(self, items: list[tuple[int | None, str]]) -> None:
-        self.items = [(key, folded(text)) for key, text in items]
-        shortest = min(len(text) for _, text in self.items)
-        # Short items leave no room to choose among words.
-        self.every_word = shortest < WINDOW + 32
-        self.window = min(WINDOW, max(1, shortest // 2)) if self.every_word else WINDOW
-        flat = np.concatenate([np.append(text, np.uint8(0)) for _, text in self.items])
-        first = np.concatenate([[0], np.cumsum([len(text) + 1 for _, text in self.items])])
-        starts = _word_starts(flat)
-        owner = np.searchsorted(first, starts, "right") - 1
+        held = [(key, text) for key, text in items if len(text) >= SHORTEST]
+        self.items = [(key, folded(text)) for key, text in held]
+        joined = Joined([text for _, text in held])
+        owner = np.searchsorted(joined.first, joined.starts, "right") - 1
         # A window that runs over the item's end would see what follows it.
-        room = starts + self.window <= first[owner + 1] - 1
-        starts, owner = starts[room], owner[room]
-        keys = np.concatenate(list(_keys(walk(flat, starts, 2 * self.window))))
+        room = joined.starts + WINDOW <= joined.first[owner + 1] - 1
+        starts, owner = joined.starts[room], owner[room]
+        keys = np.concatenate(list(_keys(walk(joined.flat, starts, 2 * WINDOW))))
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
         self.owner = np.tile(owner, REPEATS)[order]
-        self.offset = np.tile(starts - first[owner], REPEATS)[order]
+        self.offset = np.tile(starts - joined.first[owner], REPEATS)[order]
         self.seen = np.zeros(1 << 22, bool)
         self.seen[(self.keys >> np.uint64(42)).astype(np.int64)] = True
 
+        self.short = ahocorasick.Automaton()
+        for key, text in items:
+            if text.strip() and len(text) < SHORTEST:
+                name = _as_text(folded(text.strip()))
+                self.short.add_word(name, (len(name), [*self.short.get(name, (0, []))[1], key]))
+        self.short.make_automaton()
+
+    def quoted_words(self, text: str) -> list[dict]:
+        """The short items that ``text`` has as whole words."""
+        found = {}
+        for end, (length, keys) in self.short.iter(_as_text(folded(text))) if len(self.short) else ():
+            start = end + 1 - length
+            inside = text[start : start + 1].isalnum() and text[max(0, start - 1) : start].isalnum()
+            if not inside and not (text[end].isalnum() and text[end + 1 : end + 2].isalnum()):
+                for key in keys:
+                    found.setdefault(key, {"item_id": key, "edits": 0, "ends_at": end + 1})
+        return list(found.values())
+
     def search(self, texts: list[str]) -> list[list[dict]]:
         """The items found in each text."""
-        plain = [folded(x) for x in texts]
-        flat = np.concatenate([np.append(x, np.uint8(0)) for x in plain])
-        first = np.concatenate([[0], np.cumsum([len(x) + 1 for x in plain])])
-        starts = _word_starts(flat)
-        if not self.every_word:
-            starts = _picked(flat, starts)
+        joined = Joined(texts)
+        flat, first, starts = joined.flat, joined.first, joined.starts
         candidates = set()
-        for key in _keys(walk(flat, starts, 2 * self.window)):
+        for key in _keys(walk(flat, starts, 2 * WINDOW)):
             maybe = np.flatnonzero(self.seen[(key >> np.uint64(42)).astype(np.int64)])
             low = np.searchsorted(self.keys, key[maybe], "left")
             high = np.searchsorted(self.keys, key[maybe], "right")
@@ -139,7 +154,7 @@ class Index:
                 own = slice(low[i], high[i])
                 begins = starts[maybe[i]] - self.offset[own]
                 candidates.update(zip(begins.tolist(), self.owner[own].tolist(), strict=True))
-        found: list[list[dict]] = [[] for _ in texts]
+        found = [self.quoted_words(x) for x in texts]
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for begin, owner in sorted(candidates):
             item = self.items[owner][1]
