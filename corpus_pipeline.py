@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.llm import byte_pairs, contamination, personal_data, shingle_join, toxicity
-from tidepool.llm.common import stage
+from tidepool.llm.common import as_one_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``, each written before the next reads it."""
+    """All stages over ``documents``, each written before the next reads it.
+
+    Null and empty texts and repeated rows pass as they are, but for exact and
+    near copies, of which one row stays.  An empty table gives an empty result."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = as_one_table(name.replace(" ", "-"))(apply)(spark, docs, sf_dir)
     return docs
