@@ -30,6 +30,9 @@ from tidepool.llm.walks import symbols, walk
 MAX_EDITS = 0.2
 # Characters in a window, steps that a key samples, and keys of a window.
 WINDOW, KEY_STEPS, REPEATS = 22, 11, 12
+# Two windows with a common key are compared further if this share of all their
+# steps agrees.
+AGREEING = 0.75
 # Shorter items are searched for as they are.
 SHORTEST = 2 * WINDOW
 # Items are searched for in blocks of about this many characters.
@@ -115,8 +118,10 @@ class Index:
         # A window that runs over the item's end would see what follows it.
         room = joined.starts + WINDOW <= joined.first[owner + 1] - 1
         starts, owner = joined.starts[room], owner[room]
-        keys = np.concatenate(list(_keys(walk(joined.flat, starts, 2 * WINDOW))))
+        self.notes = np.ascontiguousarray(walk(joined.flat, starts, 2 * WINDOW).T)
+        keys = np.concatenate(list(_keys(self.notes.T)))
         order = np.argsort(keys, kind="stable")
+        self.place = order % max(1, len(starts))
         self.keys = keys[order]
         self.owner = np.tile(owner, REPEATS)[order]
         self.offset = np.tile(starts - joined.first[owner], REPEATS)[order]
@@ -145,15 +150,17 @@ class Index:
         """The items found in each text."""
         joined = Joined(texts)
         flat, first, starts = joined.flat, joined.first, joined.starts
+        notes = walk(flat, starts, 2 * WINDOW)
         candidates = set()
-        for key in _keys(walk(flat, starts, 2 * WINDOW)):
+        for key in _keys(notes):
             maybe = np.flatnonzero(self.seen[(key >> np.uint64(42)).astype(np.int64)])
             low = np.searchsorted(self.keys, key[maybe], "left")
-            high = np.searchsorted(self.keys, key[maybe], "right")
-            for i in np.flatnonzero(high > low).tolist():
-                own = slice(low[i], high[i])
-                begins = starts[maybe[i]] - self.offset[own]
-                candidates.update(zip(begins.tolist(), self.owner[own].tolist(), strict=True))
+            times = np.searchsorted(self.keys, key[maybe], "right") - low
+            window = np.repeat(maybe, times)
+            own = np.repeat(low - np.cumsum(times) + times, times) + np.arange(len(window))
+            near = (notes[:, window].T == self.notes[self.place[own]]).mean(axis=1) >= AGREEING
+            window, own = window[near], own[near]
+            candidates.update(zip((starts[window] - self.offset[own]).tolist(), self.owner[own].tolist(), strict=True))
         found = [self.quoted_words(x) for x in texts]
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for begin, owner in sorted(candidates):

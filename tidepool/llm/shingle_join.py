@@ -28,6 +28,8 @@ WORDS = 5
 # A set has a group for every two shingles, rounded up to a power of two, and
 # at least this many.
 GROUPS, FAN_OUT = 128, 8
+# Texts are cut into shingles by about this many bytes at a time.
+SLICE_BYTES = 1 << 19
 # A task compares sets with this many counts in all.
 TILE_COUNTS = 1 << 22
 # Shingles are counted in this many slots.  Those in slots with the given share
@@ -78,7 +80,7 @@ def frequent_slots(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(SLOTS, np.uint32)
-        for batch in slices(batches, 1 << 20):
+        for batch in slices(batches, SLICE_BYTES):
             np.add.at(n, slots_of(shingle_sets(batch["text"])[0]), np.uint32(1))
         total = int(n.sum(dtype=np.int64))
         held = np.flatnonzero(n >= max(FEWEST, FREQUENT_SHARE * total))
@@ -105,7 +107,7 @@ def described(documents: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, n_common = frequent.value
         seen: set[int] = set()
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             codes, ends = shingle_sets(batch["text"])
             sizes = np.diff(ends, prepend=0)
             doc = np.repeat(np.arange(len(ends)), sizes)
@@ -167,7 +169,7 @@ def full_sets(documents: DataFrame, hashes: DataFrame) -> DataFrame:
         for batch in batches:
             slots = (np.asarray(batch["hash"]).view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
             hit = (shared.value[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)
-            for part in slices([batch.filter(pa.array(hit))]):
+            for part in slices([batch.filter(pa.array(hit))], SLICE_BYTES):
                 codes, ends = shingle_sets(part["text"])
                 packed = pa.array([x.tobytes() for x in np.split(codes, ends[:-1])], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(set_ids(codes, ends)), packed], ["set", "codes"])
