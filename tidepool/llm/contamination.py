@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from tidepool.llm.common import mixed, slices
 from tidepool.llm.walks import symbols, walk
 
+# Multiplier of the hash over a key's steps.
+BASE = np.uint64(0x9E3779B97F4A7C15)
 # Share of an item's characters that may be edited.
 MAX_EDITS = 0.2
 # Characters in a window, steps that a key samples, and keys of a window.
@@ -88,7 +90,8 @@ def _keys(notes: np.ndarray) -> Iterator[np.ndarray]:
         order = np.argsort(mixed(np.arange(len(notes)) + (repeat + 1) * 1_000_003))[:KEY_STEPS]
         key = np.full(notes.shape[1], repeat, np.uint64)
         for step in order:
-            key = (key << np.uint64(5)) ^ (key >> np.uint64(59)) ^ notes[step]
+            key *= BASE
+            key += notes[step]
         yield mixed(key)
 
 
@@ -152,7 +155,7 @@ class Index:
         flat, first, starts = joined.flat, joined.first, joined.starts
         notes = walk(flat, starts, 2 * WINDOW)
         candidates = set()
-        for key in _keys(notes):
+        for key in _keys(notes) if len(starts) and len(self.keys) else ():
             maybe = np.flatnonzero(self.seen[(key >> np.uint64(42)).astype(np.int64)])
             low = np.searchsorted(self.keys, key[maybe], "left")
             times = np.searchsorted(self.keys, key[maybe], "right") - low
