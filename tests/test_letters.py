@@ -174,6 +174,16 @@ def test_window_counts_match_brute_force(spark):
     assert {k: n for k, n in got.items() if n} == {k: n for k, n in want.items() if n}
 
 
+def test_window_counts_do_not_depend_on_the_stretch(spark, monkeypatch):
+    # Made-up documents that are longer and shorter than a stretch.
+    df = spark.createDataFrame([(list("abcabcxxabyyyyyyyyyyyyacb"),), (list("ba"),), (None,), (list("cab"),)], "tokens array<string>")
+    terms = spark.createDataFrame([(0, w) for w in "abc"], "topic int, term string")
+    whole = {tuple(r) for r in tp.window_counts(df, terms, window=4).collect()}
+    monkeypatch.setattr(tp, "STRETCH", 5)
+    assert {tuple(r) for r in tp.window_counts(df, terms, window=4).collect()} == whole
+    assert (0, "a", "b", sum({"a", "b"} <= w for d in ("abcabcxxabyyyyyyyyyyyyacb", "ba", "cab") for w in windows_of(d, 4))) in whole
+
+
 def test_coherence_worked_out_by_hand(spark):
     docs = spark.createDataFrame([(["a", "b"],), (["a", "c"],), ([],)], "tokens array<string>")
     terms = [(0, "a"), (0, "b"), (1, "a"), (2, "b"), (2, "c"), (3, "a"), (3, "absent")]
