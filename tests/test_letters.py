@@ -154,6 +154,13 @@ def test_phrase_apply_is_greedy(spark):
     assert got == {0: ["a_b", "c_d"], 1: []}
 
 
+def test_work_on_few_large_files_uses_all_cores(spark, data_root):
+    tables, cores = str(data_root / "sf0.001"), spark.sparkContext.defaultParallelism
+    _letters, sents = P._filtered(spark, tables)
+    assert sents.rdd.getNumPartitions() >= cores
+    assert P._fit(P.corpus_frame(spark, tables), 2, 1).vectors.rdd.getNumPartitions() >= cores
+
+
 def windows_of(tokens, window):
     """All windows of a document, as sets; a shorter one is a window itself."""
     return [set(tokens[i:i + window]) for i in range(max(1, len(tokens) - window + 1))] if tokens else []
