@@ -154,6 +154,14 @@ def test_phrase_apply_is_greedy(spark):
     assert got == {0: ["a_b", "c_d"], 1: []}
 
 
+def test_phrases_that_overlap_or_repeat(spark):
+    sents = spark.createDataFrame([(1, 1, 0, list("aaaab")), (1, 1, 1, list("xaby")), (1, 2, 0, list("xy"))],
+                                  "file_id long, letter_no int, sent_no int, tokens array<string>")
+    phrases = spark.createDataFrame([("a", "a"), ("a", "b")], "first string, second string")
+    got = {tuple(r[:3]): list(r["tokens"]) for r in tx.apply_phrases(sents, phrases).collect()}
+    assert got == {(1, 1, 0): ["a_a", "a_a", "b"], (1, 1, 1): ["x", "a_b", "y"], (1, 2, 0): ["x", "y"]}
+
+
 def test_work_on_few_large_files_uses_all_cores(spark, data_root):
     tables, cores = str(data_root / "sf0.001"), spark.sparkContext.defaultParallelism
     _letters, sents = P._filtered(spark, tables)
