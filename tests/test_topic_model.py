@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tidepool.operators import topic_model as m
+from tidepool.session import spread
 
 
 def similar_topics():
@@ -52,3 +53,9 @@ def test_blocks_leave_out_letters_without_terms(monkeypatch):
     monkeypatch.setattr(m, "BLOCK_TERMS", 3)
     letters = [(np.arange(n), np.ones(n)) for n in (2, 0, 2, 1)]
     assert [b.lengths.tolist() for b in m.blocks(iter(letters))] == [[2, 2], [1]]
+
+
+def test_every_core_gets_as_many_parts(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(100).repartition(cores + 1)).rdd.getNumPartitions() == 2 * cores
+    assert spread(spark.range(100).coalesce(1)).rdd.getNumPartitions() == cores
