@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from tidepool.operators import topic_model as m
+from tidepool.operators import topics as tp
+from tidepool.plans import letters
 from tidepool.session import spread
 
 
@@ -59,3 +61,12 @@ def test_every_core_gets_as_many_parts(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(100).repartition(cores + 1)).rdd.getNumPartitions() == 2 * cores
     assert spread(spark.range(100).coalesce(1)).rdd.getNumPartitions() == cores
+
+
+def test_windows_of_all_models_are_counted_on_all_cores(spark, monkeypatch):
+    # Made-up letters in one part.
+    docs = spark.createDataFrame([(i, 1, ["p", "q"] if i % 2 else ["x", "y"]) for i in range(9)], "file_id long, letter_no int, tokens array<string>")
+    parts, coherence = [], tp.coherence
+    monkeypatch.setattr(tp, "coherence", lambda docs, terms: parts.append(docs.rdd.getNumPartitions()) or coherence(docs, terms))
+    letters.sweep_topic_counts(docs.coalesce(1), [2], iterations=1)
+    assert parts == [spark.sparkContext.defaultParallelism]
