@@ -99,3 +99,19 @@ def test_tree_predicts_as_sequential_weighting():
             assert got == pytest.approx(brute_force(levels, context, ord(byte)), abs=1e-4)
     for depth in range(3):
         assert np.allclose((10.0 ** tree.scores[depth]).sum(axis=1), 1, atol=1e-4)
+
+
+def test_rare_contexts_count_as_common_ones_do(spark, tmp_path, monkeypatch):
+    texts = [" ".join(f"{w}{i * k % 17}" for k, w in enumerate("the tree of rare words and Bytes é".split())) for i in range(60)]
+    folder = write_documents(spark, tmp_path / "a", [(i, text, None, None, None) for i, text in enumerate(texts)])
+
+    def scores() -> dict[int, float]:
+        return {r.doc_id: r.score for r in context_tree.document_scores(spark, folder).collect()}
+
+    monkeypatch.setattr(context_tree, "NODE_SHARE", 0.0)
+    expected = scores()
+    # Most contexts get no node in memory, and most bytes are joined.
+    monkeypatch.setattr(context_tree, "NODE_SHARE", 0.02)
+    assert scores() == pytest.approx(expected, rel=1e-5)
+    monkeypatch.setattr(context_tree, "COMMON_BYTE_SHARE", 0.01, raising=False)
+    assert scores() == pytest.approx(expected, rel=1e-5)
