@@ -59,3 +59,14 @@ def test_tree_join_loses_no_pair():
     }
     assert {tuple(sorted(x)) for x in zip(one.tolist(), other.tolist(), strict=True)} == expected
     assert len(one) == len(expected)
+
+
+def test_stars_are_grouped_in_one_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(shingle_join, "stage", lambda rows, name: written.append(name) or rows.localCheckpoint())
+    links = [(10, 11), (12, 10), (10, 3), (20, 21)]
+    groups = shingle_join.components(spark.createDataFrame(links, "a long, b long"))
+    assert {tuple(x) for x in groups.collect()} == {(10, 3), (11, 3), (12, 3), (3, 3), (20, 20), (21, 20)}
+    assert len(written) == 1
+    chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    assert {tuple(x) for x in shingle_join.components(chain).collect()} == {(i, 0) for i in range(41)}

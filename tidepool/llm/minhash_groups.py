@@ -127,10 +127,10 @@ def confirmed(documents: DataFrame, pairs: DataFrame) -> DataFrame:
                 found.append(100 * both >= SHARE * (len(x) + len(y) - both))
         return pa.array(found, pa.bool_())
 
-    needed = stage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     # The filter keeps most other texts out of the shuffle.
     texts = documents.select(text_digest().alias("node"), "text").where(probably_in(needed)(F.col("node")))
-    texts = stage(texts.join(needed, "node").dropDuplicates(["node"]), "compared-texts")
+    texts = stage(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]), "compared-texts")
     one, other = (texts.select(F.col("node").alias(x), F.col("text").alias(y)) for x, y in (("a", "one"), ("b", "other")))
     # A centre may have very many members.  Joined last, its rows are large
     # enough for Spark to see the skew and to split them.

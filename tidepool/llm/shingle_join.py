@@ -249,17 +249,16 @@ def overlapping(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
 def components(links: DataFrame) -> DataFrame:
     """(``set``, ``group``): the lowest id that links reach from each set.
     Labels spread along links and then along themselves, so long chains
-    shorten by half in each round."""
-    edges = stage(links.union(links.select("b", "a")).distinct(), "edges")
-    labels = stage(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("group")).withColumnRenamed("a", "set"), "labels")
+    shorten by half in each round, until both ends of every link agree."""
+    edges = links.select("a", "b").union(links.select("b", "a"))
+    labels = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("group")).withColumnRenamed("a", "set")
     while True:
         near = edges.join(labels.withColumnRenamed("set", "b"), "b").groupBy("a").agg(F.min("group").alias("near"))
-        spread = labels.join(near.withColumnRenamed("a", "set"), "set").select("set", "group", F.least("group", "near").alias("new"))
+        spread = labels.join(near.withColumnRenamed("a", "set"), "set").select("set", F.least("group", "near").alias("new"))
         jump = labels.select(F.col("set").alias("new"), F.col("group").alias("further"))
-        spread = spread.join(jump, "new").select("set", "group", F.least("new", "further").alias("new"))
-        spread = stage(spread, "labels")
-        labels = spread.select("set", F.col("new").alias("group"))
-        if spread.where("new != group").isEmpty():
+        labels = stage(spread.join(jump, "new").select("set", F.least("new", "further").alias("group")), "labels")
+        ends = [labels.select(F.col("set").alias(x), F.col("group").alias(f"group_{x}")) for x in "ab"]
+        if links.join(ends[0], "a").join(ends[1], "b").where("group_a != group_b").isEmpty():
             return labels
 
 
