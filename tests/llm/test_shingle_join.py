@@ -61,6 +61,29 @@ def test_tree_join_loses_no_pair():
     assert len(one) == len(expected)
 
 
+def test_near_copies_share_few_blocks_and_give_each_pair_once(spark):
+    draw = np.random.default_rng(7)
+    shingles = draw.integers(0, 2**62, 100).astype(np.uint64)
+    # Copies of one text, each without a few of its shingles.
+    codes = [np.sort(shingles[draw.random(100) < 0.9]) for _ in range(40)]
+    ids = draw.integers(0, 2**62, 40).tolist()
+    rows = [(i, 0, len(x), bytearray(shingle_join.packed_counts(x))) for i, x in zip(ids, codes, strict=True)]
+    points = spark.createDataFrame(rows, "set long, hash long, n long, counts binary")
+    keys = [(int(k), i) for i, x in zip(ids, codes, strict=True) for k in x[np.isin(x, shingles[:25])]]
+    blocks = spark.createDataFrame(keys, "key long, set long")
+    groups = spark.createDataFrame([], "set long, group long")
+    assert shingle_join.merged_blocks(blocks, groups, points).count() < len(keys) / 2
+    found = [tuple(x) for x in shingle_join.pairs_between_groups(blocks, groups, points).collect()]
+    assert len(found) == len(set(found))
+    similar = {
+        (min(ids[i], ids[j]), max(ids[i], ids[j]))
+        for i in range(40)
+        for j in range(i)
+        if 4 * len(np.intersect1d(codes[i], codes[j])) >= 3 * len(np.union1d(codes[i], codes[j]))
+    }
+    assert similar and similar <= set(found)
+
+
 def test_stars_are_grouped_in_one_round(spark, monkeypatch):
     written = []
     monkeypatch.setattr(shingle_join, "stage", lambda rows, name: written.append(name) or rows.localCheckpoint())

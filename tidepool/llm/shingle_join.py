@@ -262,33 +262,39 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def pairs_between_groups(blocks: DataFrame, groups: DataFrame, points: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of sets that share a block but no group and that the
-    bound allows to link.
+def merged_blocks(blocks: DataFrame, groups: DataFrame, points: DataFrame) -> DataFrame:
+    """``block``, ``band``, ``set`` and ``group``: any two sets of similar size
+    that share a key but no group are together in a block.
 
-    Sets of similar size meet, those of one power of two and the smallest of the
-    next.  The sets of a large block are dealt into tiles, and each pair of tiles
-    is a task of its own."""
+    Sets of similar size are those of one power of two and the smallest of the
+    next.  Similar texts share many shingles, whose blocks hold nearly the same
+    sets; those with the same lowest set become one."""
     labelled = blocks.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")).join(points.select("set", "n"), "set")
     band = F.ceil(F.log2("n")).cast("int")
     # Of linked sets, the larger one has at most 4/3 of the other's shingles.
     bands = F.when(0.75 * F.col("n") <= F.pow(F.lit(2.0), band - 1), F.array(band, band - 1)).otherwise(F.array(band))
     labelled = labelled.select("key", "set", "group", F.explode(bands).alias("band"))
-    split = (
-        labelled.groupBy("key", "band")
-        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("sets"))
-        .where("low < high")
-        # One of each with the same sets.
-        .groupBy("band", "size", "sets")
-        .agg(F.min("key").alias("key"))
-        .withColumn("tiles", F.ceil(F.col("size") * F.greatest(F.pow(F.lit(2.0), F.col("band") - 1), F.lit(GROUPS)) / TILE_COUNTS).cast("int"))
-    )
-    tile = F.pmod("set", F.col("tiles")).cast("int")
-    members = labelled.join(split.select("key", "band", "tiles"), ["key", "band"]).withColumn("tile", tile)
+    split = labelled.groupBy("key", "band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("set").alias("lowest"))
+    members = labelled.join(split.where("low < high"), ["key", "band"])
+    return stage(members.select(F.xxhash64("lowest", "band").alias("block"), "band", "set", "group").distinct(), "merged-blocks")
+
+
+def pairs_between_groups(blocks: DataFrame, groups: DataFrame, points: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets that share a block but no group and that the
+    bound allows to link, each once: the first block with both sets gives it.
+
+    The sets of a large block are dealt into tiles, and each pair of tiles is a
+    task of its own."""
+    merged = merged_blocks(blocks, groups, points)
+    counts = F.count("*") * F.greatest(F.pow(F.lit(2.0), F.max("band") - 1), F.lit(GROUPS))
+    tiles = merged.groupBy("block").agg(F.ceil(counts / TILE_COUNTS).cast("int").alias("tiles"))
+    own = merged.groupBy("set").agg(F.collect_set("block").alias("own"))
+    members = merged.join(tiles, "block").join(own, "set").withColumn("tile", F.pmod("set", F.col("tiles")).cast("int"))
+    members = members.withColumn("before", F.filter("own", lambda x: x < F.col("block")))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).join(points.drop("hash"), "set")
     members = members.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
 
-    def search(ids: np.ndarray, group: np.ndarray, n: np.ndarray, tile: np.ndarray, packed: list[bytes], band: int, one_tile: bool) -> np.ndarray:
+    def search(ids: np.ndarray, group: np.ndarray, n: np.ndarray, tile: np.ndarray, before: list[list[int]], packed: list[bytes], band: int, one_tile: bool) -> np.ndarray:
         one, other = overlapping(np.array([corner(x, m, GROUPS) for x, m in zip(packed, n.tolist(), strict=True)]), n)
         apart = (group[one] != group[other]) & (one_tile | (tile[one] != tile[other]))
         one, other = one[apart], other[apart]
@@ -298,6 +304,9 @@ def pairs_between_groups(blocks: DataFrame, groups: DataFrame, points: DataFrame
             fine = np.array([corner(x, m, groups).astype(np.uint16) for x, m in zip(packed, n.tolist(), strict=True)])
             kept = bound_allows(fine, n, one, other)
             one, other = one[kept], other[kept]
+        earlier = [frozenset(x) for x in before]
+        first = np.array([earlier[i].isdisjoint(earlier[j]) for i, j in zip(one.tolist(), other.tolist(), strict=True)], bool)
+        one, other = one[first], other[first]
         return np.sort([ids[one], ids[other]], axis=0)
 
     def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -309,21 +318,21 @@ def pairs_between_groups(blocks: DataFrame, groups: DataFrame, points: DataFrame
                 held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
             if held is None:
                 return
-            key, band, low, high, tile, ids, group, n = (np.asarray(held[x]) for x in held.column_names[:-1])
-            new = np.flatnonzero((np.diff(key) != 0) | (np.diff(band) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+            block, low, high, band, tile, ids, group, n = (np.asarray(held[x]) for x in held.column_names[:-2])
+            new = np.flatnonzero((np.diff(block) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
             cuts = [0, *new.tolist(), *([held.num_rows] if last else [])]
-            packed = held["counts"].slice(0, cuts[-1]).to_pylist()
+            before, packed = (held[x].slice(0, cuts[-1]).to_pylist() for x in ("before", "counts"))
             found = [
-                search(ids[x], group[x], n[x], tile[x], packed[x], int(band[x.start]), low[x.start] == high[x.start])
+                search(ids[x], group[x], n[x], tile[x], before[x], packed[x], int(band[x.start]), low[x.start] == high[x.start])
                 for x in map(slice, cuts[:-1], cuts[1:])
             ]
             a, b = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
             held = held.slice(cuts[-1])
 
-    order = ["key", "band", "low", "high"]
-    members = members.select(*order, "tile", "set", "group", "n", "counts").repartition(*order).sortWithinPartitions(*order)
-    return members.mapInArrow(search_blocks, "a long, b long").distinct()
+    order = ["block", "low", "high"]
+    members = members.select(*order, "band", "tile", "set", "group", "n", "before", "counts").repartition(*order).sortWithinPartitions(*order)
+    return members.mapInArrow(search_blocks, "a long, b long")
 
 
 def shared_blocks(rows: DataFrame) -> DataFrame:
