@@ -45,6 +45,31 @@ def test_groups_equal_brute_force(spark, tmp_path):
     assert shingle_join.document_groups(spark, write_documents(spark, tmp_path / "b", [])).count() == 0
 
 
+def test_texts_near_the_limit_equal_brute_force(spark, tmp_path):
+    draw, rows = random.Random(11), []
+    for family in range(25):
+        base = [f"f{family}w{i}" for i in range(draw.choice([10, 40, 84, 200]))]
+        copies = [base]
+        for _ in range(5):
+            # Shorter by up to a third, or with a few words replaced.
+            cut = base[draw.randrange(len(base) // 6 + 1) : len(base) - draw.randrange(len(base) // 6 + 1)]
+            changed = {draw.randrange(len(base)) for _ in range(1 + len(base) // 60)}
+            copies += [cut, [f"x{draw.randrange(10**6)}" if i in changed else x for i, x in enumerate(base)]]
+        # A phrase that all families share links none of them.
+        rows += [(len(rows) + i, " ".join([*x, "a phrase that many texts have"]), None, None, None) for i, x in enumerate(copies)]
+    found = shingle_join.document_groups(spark, write_documents(spark, tmp_path / "a", rows)).collect()
+    assert sorted((str(r[0]), r[1], str(r[2])) for r in found) == brute_force(rows)
+    assert len({r[2] for r in found}) > 25
+
+
+def test_sets_that_share_too_few_shingles_are_in_no_block(spark):
+    own = [(i, 100, [1000 * i + j for j in range(28)] + [1, 2, 3]) for i in range(1, 9)]
+    copies = [(i, 100, [50_000 + j for j in range(30)] + [1]) for i in range(20, 23)]
+    blocks = shingle_join.shared_blocks(spark.createDataFrame(own + copies, "set long, n long, keys array<long>")).collect()
+    assert {x["set"] for x in blocks} | {x["leader"] for x in blocks} == {20, 21, 22}
+    assert len(blocks) == 2 * 31
+
+
 def test_tree_join_loses_no_pair():
     draw = np.random.default_rng(5)
     base = draw.integers(0, 6, (40, shingle_join.GROUPS))

op6_shingle_join: compare only texts that share enough rare shingles

Symptom: Shuffled data grew faster than the documents (power 1.18), since unrelated texts that share one phrase met in more and more blocks.
Evidence: Over 0.51 GB, 498,123 pairs with leaders got count vectors and 12,055 of them linked; the tree search received 502,869 rows for another 131 links.
Fix: Linked sets must share over a twentieth of their shingles among their rarest three tenths. Sets and pairs that share fewer are dropped before count vectors are joined, and leaders are found by windows instead of joins of the blocks with themselves.
Effect: at 0.6 GB of input CPU 1239 -> 862 s, shuffle 5.55 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.68 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 18416 -> 5018 s, shuffle 93.78 -> 20.36 GB, spill 0.00 -> 0.00 GB, read 41.19 -> 37.34 GB, longest task 116 -> 56 s, peak JVM execution memory of a task 790 -> 361 MB; with hot keys, at 0.6 GB of input CPU 755 -> 1019 s, shuffle 0.92 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.22 GB, longest task 43 -> 66 s, peak JVM execution memory of a task 172 -> 185 MB.

@@ -1,10 +1,12 @@
 """Group documents whose sets of five-word shingles are nearly the same.
 
 Two documents link if the Jaccard similarity of their sets is at least 3/4.
-Linked sets share a shingle among the first quarter of either, in any order
-that both use; taking the rarest first brings only likely pairs together.  In
-such a block every set is compared with one leader.  Where that leaves a block
-in several groups, an R-tree over count vectors finds the other pairs: shingles
+Linked sets share many of the first three tenths of either, in any order that
+both use; taking the rarest first brings only likely pairs together.  Each such
+shingle makes a block of the sets that have it.  Sets that share too few are
+left out, so unrelated texts that have a phrase in common cost little.  In a
+block every set is compared with one leader.  Where that leaves a block in
+several groups, an R-tree over count vectors finds the other pairs: shingles
 are hashed into groups, a set's counts are a point, and the summed minima of two
 points, or of two nodes' corners, bound the overlap from above.  Larger sets
 have more groups, so that the bound stays tight for them.  All surviving pairs
@@ -100,8 +102,8 @@ def slots_of(codes: np.ndarray) -> np.ndarray:
 
 def described(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``hash`` (of the text), ``set`` (id), ``n`` (size), ``counts`` (count vector) and
-    ``keys``: the rarest quarter of the set, null where the same task has had
-    the set before."""
+    ``keys``: the rarest three tenths of the set, null where the same task has
+    had the set before."""
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_slots(documents))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +122,7 @@ def described(documents: DataFrame) -> DataFrame:
             place = np.arange(len(codes)) - np.repeat(ends - sizes, sizes)
             ids = set_ids(codes, ends)
             new = np.array([x not in seen and not seen.add(x) for x in ids.tolist()], bool)
-            kept = (place < (sizes - (3 * sizes + 3) // 4 + 1)[doc]) & new[doc]
+            kept = (place <= (3 * sizes // 10)[doc]) & new[doc]
             stops = np.concatenate([[0], np.cumsum(np.bincount(doc[kept], minlength=len(ends)))]).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(stops), pa.array(codes[order][kept].view(np.int64)))
             packed = pa.array([packed_counts(x) for x in np.split(codes, ends[:-1])][: len(ends)], pa.binary())
@@ -264,19 +266,23 @@ def components(links: DataFrame) -> DataFrame:
 
 def merged_blocks(blocks: DataFrame, groups: DataFrame, points: DataFrame) -> DataFrame:
     """``block``, ``band``, ``set`` and ``group``: any two sets of similar size
-    that share a key but no group are together in a block.
+    that share enough keys to link, but no group, are together in a block.
 
     Sets of similar size are those of one power of two and the smallest of the
     next.  Similar texts share many shingles, whose blocks hold nearly the same
-    sets; those with the same lowest set become one."""
+    sets; those with the same lowest set become one.  A set that shares at most
+    1/40 as many keys with other groups as it has shingles can link with none of
+    them and is left out; see ``pairs_with_leaders``."""
     labelled = blocks.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")).join(points.select("set", "n"), "set")
     band = F.ceil(F.log2("n")).cast("int")
     # Of linked sets, the larger one has at most 4/3 of the other's shingles.
     bands = F.when(0.75 * F.col("n") <= F.pow(F.lit(2.0), band - 1), F.array(band, band - 1)).otherwise(F.array(band))
-    labelled = labelled.select("key", "set", "group", F.explode(bands).alias("band"))
+    labelled = labelled.select("key", "set", "n", "group", F.explode(bands).alias("band"))
     split = labelled.groupBy("key", "band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("set").alias("lowest"))
     members = labelled.join(split.where("low < high"), ["key", "band"])
-    return stage(members.select(F.xxhash64("lowest", "band").alias("block"), "band", "set", "group").distinct(), "merged-blocks")
+    members = members.groupBy("lowest", "band", "set", "group", "n").agg(F.count("*").alias("shared"))
+    members = members.withColumn("shared", F.sum("shared").over(Window.partitionBy("set", "band"))).where("40 * shared > n")
+    return stage(members.select(F.xxhash64("lowest", "band").alias("block"), "band", "set", "group"), "merged-blocks")
 
 
 def pairs_between_groups(blocks: DataFrame, groups: DataFrame, points: DataFrame) -> DataFrame:
@@ -287,9 +293,10 @@ def pairs_between_groups(blocks: DataFrame, groups: DataFrame, points: DataFrame
     task of its own."""
     merged = merged_blocks(blocks, groups, points)
     counts = F.count("*") * F.greatest(F.pow(F.lit(2.0), F.max("band") - 1), F.lit(GROUPS))
-    tiles = merged.groupBy("block").agg(F.ceil(counts / TILE_COUNTS).cast("int").alias("tiles"))
+    tiles = merged.groupBy("block").agg(F.ceil(counts / TILE_COUNTS).cast("int").alias("tiles"), F.min("group").alias("low"), F.max("group").alias("high"))
+    merged = merged.join(tiles.where("low < high").select("block", "tiles"), "block")
     own = merged.groupBy("set").agg(F.collect_set("block").alias("own"))
-    members = merged.join(tiles, "block").join(own, "set").withColumn("tile", F.pmod("set", F.col("tiles")).cast("int"))
+    members = merged.join(own, "set").withColumn("tile", F.pmod("set", F.col("tiles")).cast("int"))
     members = members.withColumn("before", F.filter("own", lambda x: x < F.col("block")))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).join(points.drop("hash"), "set")
     members = members.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
@@ -336,19 +343,36 @@ def pairs_between_groups(blocks: DataFrame, groups: DataFrame, points: DataFrame
 
 
 def shared_blocks(rows: DataFrame) -> DataFrame:
-    """``key``, ``set`` and ``leader`` for every shingle that several sets have
-    among their rarest.  The leader is the set whose blocks are largest in all:
-    of copies that were edited here and there, the original, which is similar to
-    all of them while they may not be to each other."""
-    by_key = Window.partitionBy("key")
-    members = rows.select("set", F.explode("keys").alias("key")).withColumns(
-        {"size": F.count("*").over(by_key)}
-    )
-    members = stage(members.where("size > 1").select("key", "set", "size").distinct(), "shared-shingles")
-    weights = members.groupBy("set").agg(F.sum("size").alias("weight"))
-    weighted = members.join(weights, "set")
-    leaders = weighted.groupBy("key").agg(F.max(F.struct("weight", "set"))["set"].alias("leader"), F.min("set").alias("low"), F.max("set").alias("high"))
-    return stage(members.join(leaders.where("low < high"), "key").select("key", "set", "leader"), "shingle-blocks")
+    """``key``, ``set`` and ``n`` for every shingle that several sets have among
+    their rarest, but for the ``leader`` of that block, of ``n_leader`` shingles;
+    ``size`` counts the leader too.  The leader is the set whose blocks are
+    largest in all: of copies that were edited here and there, the original,
+    which is similar to all of them while they may not be to each other.
+
+    Sets of n and m shingles, m the larger, overlap in 3 (n + m) / 7 if they
+    link.  Each has over 3/10 of its shingles among its rarest, so that they share
+    more than 3 (n + m) / 7 - 7 m / 10 of these: over a twentieth of either set."""
+    by_key, by_set = Window.partitionBy("key"), Window.partitionBy("set")
+    members = rows.select("set", "n", F.explode("keys").alias("key"))
+    members = members.withColumns({"size": F.count("*").over(by_key), "low": F.min("set").over(by_key), "high": F.max("set").over(by_key)})
+    members = members.where("low < high").select("key", "set", "n", "size").distinct()
+    members = members.withColumns({"weight": F.sum("size").over(by_set), "shared": F.count("*").over(by_set)}).where("20 * shared > n")
+    members = members.withColumns({"leader": F.max(F.struct("weight", "set", "n")).over(by_key), "size": F.count("*").over(by_key)})
+    members = members.select("key", "set", "n", F.col("leader.set").alias("leader"), F.col("leader.n").alias("n_leader"), "size")
+    return stage(members.where("set != leader"), "shingle-blocks")
+
+
+def pairs_with_leaders(blocks: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of a set and a leader that may link.
+
+    Of the keys that linked sets have to share, over half are in blocks that one
+    of the two leads, or over half are in blocks with another leader.  The first
+    kind of pair is returned; the second is left to ``pairs_between_groups``."""
+    pairs = blocks.groupBy("leader", "n_leader", "set", "n").agg(F.count("*").alias("shared"))
+    larger = F.greatest("n", "n_leader")
+    sizes_allow = 7 * F.least("n", "n_leader") >= 3 * (F.col("n") + F.col("n_leader"))
+    enough = 140 * F.col("shared") > 30 * (F.col("n") + F.col("n_leader")) - 49 * larger
+    return stage(pairs.where(sizes_allow & enough).select(F.least("leader", "set").alias("a"), F.greatest("leader", "set").alias("b")), "pairs")
 
 
 @as_one_table("similar-documents")
@@ -360,14 +384,13 @@ def near_groups(documents: DataFrame) -> DataFrame:
     takes part, and has a null component only if no linked row has an id."""
     rows = described(documents)
     blocks = shared_blocks(rows.where("n > 0 and keys is not null"))
-    with_leader = blocks.where("set != leader").select(F.least("leader", "set").alias("a"), F.greatest("leader", "set").alias("b")).distinct()
-    with_leader = stage(with_leader, "pairs")
+    with_leader = pairs_with_leaders(blocks)
     points = stage(rows.where("keys is not null").select("set", "hash", "n", "counts").dropDuplicates(["set"]), "count-vectors")
     links = linked(documents, likely(with_leader, points), points)
     groups = components(links)
 
     # The leaders have met all others of their blocks.
-    more = pairs_between_groups(blocks.where("set != leader").select("key", "set"), groups, points)
+    more = pairs_between_groups(blocks.where("size > 2").select("key", "set"), groups, points)
     more = stage(more.join(with_leader, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
         groups = components(links.union(linked(documents, more, points)))
