@@ -5,9 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from helpers import ODD, write_documents
 
 from tidepool.llm import repeated_passages
+from tidepool.llm.tokens import Bytes
 
 
 def brute_force(rows):
@@ -25,6 +27,30 @@ def brute_force(rows):
     return sorted(found)
 
 
+def test_best_of_sliding_spans():
+    values = np.random.default_rng(4).integers(0, 99, 50).astype(np.uint64)
+    for width in (1, 2, 3, 8, 13, 49, 50, 137):
+        for best in (np.minimum, np.maximum):
+            found = repeated_passages.sliding(values, width, best)
+            assert found.tolist() == [best.reduce(values[i : i + width]) for i in range(50)]
+
+
+def test_windows_are_keyed_by_their_own_bytes():
+    draw = random.Random(6)
+    long = "".join(draw.choice("abcé ") for _ in range(900))
+    texts = [None, "", "short", long[:199], long, long[300:700], "", "a" * 260]
+    data = Bytes(pa.array(texts), lower=False)
+    keys = repeated_passages.window_keys(data)[1]
+    windows = {}
+    for text, start in zip(texts, data.starts.tolist(), strict=True):
+        size = len((text or "").encode())
+        assert (keys[start + max(0, size - 199) : start + size] == repeated_passages.NONE).all()
+        for i in range(start, start + size - 199):
+            assert keys[i] != repeated_passages.NONE
+            assert windows.setdefault(data.flat[i : i + 200].tobytes(), keys[i]) == keys[i]
+    assert len({*windows.values()}) > 5
+
+
 def test_suffix_array_is_sorted():
     draw = random.Random(1)
     for letters in ("ab", "abcd", "a"):

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import read_documents, slices, stage
-from tidepool.llm.tokens import Bytes, counted, hash_of
+from tidepool.llm.common import mixed, read_documents, slices, stage
+from tidepool.llm.tokens import INVERSE, Bytes, counted, powers
 
 LENGTH = 200
 # Bytes of the strings that give the keys, and how many of them a window has.
@@ -25,34 +25,38 @@ INNER = 64
 SPAN = LENGTH - INNER + 1
 # Slots of the filter of repeated keys, in blocks of one row each.
 FILTER_BITS, BLOCK_BITS = 26, 16
+# Windows are keyed for about this many bytes at a time.  There are eight-byte
+# numbers for each, in many passes, which is much slower beyond a core's cache.
+SLICE_BYTES = 1 << 16
 # Bytes of text that a shard's suffix array should cover.
 SHARD_BYTES = 2 << 20
 NONE = np.uint64((1 << 64) - 1)
 
 
-def sliding(values: np.ndarray, width: int, best: np.ufunc, filler: np.uint64) -> np.ndarray:
-    """``best`` over ``values[i : i + width]`` for every ``i``."""
-    n = len(values)
-    padded = np.full(-(-(n + width) // width) * width, filler)
-    padded[:n] = values
-    rows = padded.reshape(-1, width)
-    after = best.accumulate(rows, axis=1).ravel()
-    before = best.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-    return best(before[:n], after[width - 1 : width - 1 + n])
+def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
+    """``best`` over ``values[i : i + width]`` for every ``i``; ``best`` is the
+    minimum or the maximum.  Each step joins two spans of the last."""
+    found, reach = values.copy(), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        found[:-step] = best(found[:-step], found[step:])
+        reach += step
+    return found
 
 
 def window_keys(data: Bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the inner strings by their start, and the key of the window
-    that starts at each byte; ``NONE`` where the text ends before."""
+    that starts at each byte; ``NONE`` where the text ends before.  ``data`` has
+    one byte between texts."""
     n = len(data.flat)
-    ends = data.starts + data.lengths
-    left = np.repeat(ends, data.lengths) - (np.arange(data.lengths.sum()) + np.repeat(data.starts - np.cumsum(data.lengths) + data.lengths, data.lengths))
-    room = np.zeros(n, np.int64)
-    room[np.repeat(data.starts - np.cumsum(data.lengths) + data.lengths, data.lengths) + np.arange(data.lengths.sum())] = left
+    ends = np.repeat(data.starts + data.lengths, data.lengths + 1)
+    room = np.concatenate([[0], ends - np.arange(1, n)])
+    hashes = data.prefix_hashes()
+    spans = hashes[INNER:] - hashes[:-INNER]
     inner = np.full(n, NONE)
-    at = np.flatnonzero(room >= INNER)
-    inner[at] = hash_of(data.prefix_hashes(), at, at + INNER) >> np.uint64(1)
-    keys = sliding(inner, SPAN, np.minimum, NONE)
+    inner[: len(spans)] = mixed(spans * powers(INVERSE, n + 1)[: len(spans)]) >> np.uint64(1)
+    inner[room < INNER] = NONE
+    keys = sliding(inner, SPAN, np.minimum)
     keys[room < LENGTH] = NONE
     return inner, keys
 
@@ -62,11 +66,11 @@ def repeated_keys(documents: DataFrame) -> DataFrame:
     at two places or more, and few others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1 << 20):
+        for batch in slices(batches, SLICE_BYTES):
             inner, keys = window_keys(Bytes(batch["text"], lower=False))
             # The places whose string is the lowest of some window.
             usable = np.where(keys == NONE, np.uint64(0), keys)
-            highest = sliding(usable[::-1], SPAN, np.maximum, np.uint64(0))[::-1]
+            highest = sliding(usable[::-1], SPAN, np.maximum)[::-1]
             found, n = counted(inner[(highest == inner) & (inner != NONE)])
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
@@ -203,7 +207,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, seen = shared.value, set()
-        for batch in slices(batches, 1 << 20):
+        for batch in slices(batches, SLICE_BYTES):
             ids = batch["text_id"].to_pylist()
             batch = batch.take(pa.array([i for i, x in enumerate(ids) if x not in seen and not seen.add(x)], pa.int64()))
             data = Bytes(batch["text"], lower=False)
