@@ -167,6 +167,17 @@ def test_prefix_features_example(spark):
     assert got == {1: [0, 1, 0, 1, 1], 2: [0, 1, 0, 9, 9]}
 
 
+def test_prefix_features_encode_each_text_once(spark):
+    codes = {"a": "0", "b": "10", "c": "11"}
+    rows = [(1, "ab"), (1, "ab"), (None, "c"), (2, None), (3, ""), (4, "a?"), (5, "cccc")]
+    found = enc.prefix_features(spark.createDataFrame(rows, "id long, product_text string"), "product_text", codes, 4)
+    kept = sorted((str(r["id"]), r["product_text"], r["features"], r["n_bits"]) for r in found.collect())
+    # Unknown characters, nulls and texts that are too long have no features.
+    assert kept == [("1", "ab", [0, 1, 0, 9], 3)] * 2 + [("3", "", [9] * 4, 0), ("None", "c", [1, 1, 9, 9], 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_width_and_features_on_receipts(spark, data_root):
     tables = str(data_root / "odd")
     width = P.receipt_encoded_width(spark, tables).collect()[0]["width"]
